@@ -95,3 +95,41 @@ def genotype_pairs(n_alleles: Column) -> Column:
         F.sequence(F.lit(0), n_alleles - 1),
         lambda k: F.transform(F.sequence(F.lit(0), k),
                               lambda j: F.struct(j.alias("j"), k.alias("k")))))
+
+
+def strip_ws(c: Column | str) -> Column:
+    """Remove leading and trailing white space (blanks, tabs, line ends)."""
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
+
+
+def key_values(text: str, sep: str = ";", eq: str = "=") -> Column:
+    """``k=v<sep>k=v`` text as a map; keys without ``eq`` map to ''.
+    A key seen twice keeps its first value; '.' or '' gives an empty map."""
+    items = (f"filter(split(if({text} in ('.', ''), '', {text}), '{sep}'), x -> x != '')")
+    first = (f"filter({items}, (t, i) -> not exists(slice({items}, 1, i), "
+             f"p -> substring_index(p, '{eq}', 1) = substring_index(t, '{eq}', 1)))")
+    return F.expr(f"""
+      map_from_arrays(transform({first}, t -> substring_index(t, '{eq}', 1)),
+                      transform({first}, t -> if(instr(t, '{eq}') > 0,
+                                                 substr(t, instr(t, '{eq}') + 1), '')))
+    """)
+
+
+def format_value(keys: str, values: str, key: str) -> Column:
+    """Value of FORMAT field ``key`` given split key and value arrays; null
+    when the key is absent, the value is missing or '.'."""
+    v = f"try_element_at({values}, array_position({keys}, '{key}'))"
+    return F.expr(f"if(array_position({keys}, '{key}') = 0 or {v} = '.' or {v} = '', null, {v})")
+
+
+def int_list(text: Column) -> Column:
+    """Comma-separated integers as ``array<int>`` ('.' entries become null)."""
+    return F.transform(F.split(text, ","), lambda x: x.try_cast("int"))
+
+
+def genotype(text: Column) -> Column:
+    """Genotype text ('0/1', '1|1', './.') as ``array<int>``; null when any
+    allele is '.'."""
+    parts = F.split(text, r"[/|]")
+    return F.when(text.isNull() | F.exists(parts, lambda p: p == "."), F.lit(None)).otherwise(
+        F.transform(parts, lambda p: p.try_cast("int")))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from shoalgen.operators import bases as B
 from shoalgen.operators import filters as FL
 from shoalgen.operators import pileup as P
+from shoalgen.operators import sorting as SO
+from shoalgen.operators import stats as ST
 from shoalgen.plans import pileup_calling as PC
 from shoalgen.session import read_table
 from shoalgen.sources import alignments as A
@@ -127,3 +129,76 @@ def bam_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed alignment files with their record counts."""
     return A.resolve_path_list(read_table(spark, data_dir, "bam_paths"),
                                read_table(spark, data_dir, "bam_records"))
+
+
+# --- alignment statistics ------------------------------------------------------
+
+def duplicate_marking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winner of every PCR-copy group with the group's size."""
+    return ST.duplicate_groups(_aln(spark, data_dir)).drop("reverse")
+
+
+def mapping_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sample read counts and endogenous share."""
+    return ST.mapping_stats(_aln(spark, data_dir))
+
+
+def read_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read-length histogram of primary mapped reads per sample."""
+    return ST.read_length_distribution(_aln(spark, data_dir))
+
+
+def coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, breadth, GC and mapq per sample and genome contig."""
+    aln = _aln(spark, data_dir)
+    return ST.coverage_stats(aln, G.contig_lengths(_lines(spark, data_dir)), aln.select("sample"))
+
+
+def binned_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean depth per sample in 1 kb genome bins."""
+    return ST.binned_coverage(_aln(spark, data_dir))
+
+
+def damage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """C-to-T and G-to-A rates by offset from the read ends."""
+    return ST.damage_profile(_aln(spark, data_dir), G.genome_tiles(_lines(spark, data_dir)))
+
+
+def coordinate_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record ranked in genome coordinate order, unmapped last."""
+    aln = _aln(spark, data_dir)
+    return sort_alignments(aln, G.contig_lengths(_lines(spark, data_dir))).select(
+        "rank", "read_id", "flag", "contig", "start")
+
+
+def sort_alignments(aln: DataFrame, lengths: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Add ``rank``: genome contig order (unknown contigs after known ones,
+    by name), then start, read_id and flag; unmapped rows last by read_id."""
+    d = SO.contig_order_key("contig", lengths)(aln)
+    d = d.withColumn("_cn", F.when(F.col("_known") == 1, F.col("contig")))
+    order = ["_known", "_cidx", "_cn", "start", "read_id", "flag"]
+    return SO.global_rank(d, order, "rank", group=group).drop("_known", "_cidx", "_cn")
+
+
+def contig_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contigs named by VCF headers, gVCFs or alignments that the genome
+    lacks, or whose declared length differs."""
+    lengths = G.contig_lengths(_lines(spark, data_dir)).select("contig", F.col("length").alias("_gl"))
+    hdr = read_table(spark, data_dir, "vcf_headers").where(F.col("line").startswith("##contig=<"))
+    hdr = hdr.select(F.lit("vcf_header").alias("source"),
+                     F.regexp_extract("line", r"[<,]ID=([^,>]+)", 1).alias("contig"),
+                     F.expr(r"try_cast(regexp_extract(line, '[<,]length=([0-9]+)', 1) as bigint)").alias("declared_length"))
+    hdr = hdr.groupBy("source", "contig").agg(F.first("declared_length").alias("declared_length"),
+                                              F.count(F.lit(1)).alias("n_records"))
+    gv = read_table(spark, data_dir, "gvcf_records").groupBy(F.col("chrom").alias("contig")).agg(
+        F.count(F.lit(1)).alias("n_records")).select(
+        F.lit("gvcf").alias("source"), "contig", F.lit(None).cast("long").alias("declared_length"), "n_records")
+    bam = read_table(spark, data_dir, "bam_records").where(F.col("rname").isNotNull()).groupBy(
+        F.col("rname").alias("contig")).agg(F.count(F.lit(1)).alias("n_records")).select(
+        F.lit("bam").alias("source"), "contig", F.lit(None).cast("long").alias("declared_length"), "n_records")
+    d = hdr.unionByName(gv).unionByName(bam).join(lengths, "contig", "left")
+    problem = (F.when(F.col("_gl").isNull(), "unknown")
+               .when((F.col("source") == "vcf_header") & F.col("declared_length").isNotNull()
+                     & (F.col("declared_length") != F.col("_gl")), "length"))
+    return d.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
+        "source", "contig", "problem", "declared_length", "n_records")
