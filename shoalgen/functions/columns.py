@@ -118,7 +118,7 @@ def key_values(text: str, sep: str = ";", eq: str = "=") -> Column:
 def format_value(keys: str, values: str, key: str) -> Column:
     """Value of FORMAT field ``key`` given split key and value arrays; null
     when the key is absent, the value is missing or '.'."""
-    v = f"try_element_at({values}, array_position({keys}, '{key}'))"
+    v = f"try_element_at({values}, nullif(cast(array_position({keys}, '{key}') as int), 0))"
     return F.expr(f"if(array_position({keys}, '{key}') = 0 or {v} = '.' or {v} = '', null, {v})")
 
 

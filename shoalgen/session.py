@@ -25,7 +25,8 @@ def build_session(master: str | None = None, app: str = "shoalgen",
           .config("spark.sql.adaptive.skewJoin.enabled", "true")
           .config("spark.sql.session.timeZone", "UTC")
           .config("spark.ui.enabled", "false")
-          .config("spark.ui.showConsoleProgress", "false"))
+          .config("spark.ui.showConsoleProgress", "false")
+          .config("spark.sql.ansi.enabled", "true"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
@@ -53,6 +54,19 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Used where a plan branches (one intermediate feeds several joins), so
+    the branches read stored files instead of each recomputing the whole
+    lineage, and a lost executor costs one stage, not the job.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Load one input table (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
