@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalgen.functions.columns import genotype_pairs
+from shoalgen.operators.dims import value_list
 from shoalgen.operators.bases import aligned_bases
 from shoalgen.operators.filters import min_base_quality, min_mapping_quality, usable_reads
 from shoalgen.sources.alignments import FLAG_REVERSE, has_flag
@@ -69,16 +70,19 @@ def snp_sites(qcounts: DataFrame, tiles: DataFrame) -> DataFrame:
     ).alias("alleles"))
 
 
-def genotype_likelihoods(qcounts: DataFrame, sites: DataFrame, ploidy: int = 2) -> DataFrame:
+def genotype_likelihoods(qcounts: DataFrame, sites: DataFrame, ploidy: int = 2,
+                         key: list[str] | None = None) -> DataFrame:
     """PL, AD, DP and GQ per site and sample.
 
     ``P(b | a)`` is ``1 - e`` on a match, else ``e / 3``; a genotype's
     probability is the mean over its alleles.  PL is
     ``(cost - min cost + 500) div 1000``; GQ is the second-smallest PL,
     capped at 99.  Genotypes ``j <= k`` are ordered by ``k(k+1)/2 + j``
-    (diploid) or by allele (haploid).
+    (diploid) or by allele (haploid).  ``sites`` is keyed by ``key``
+    (default ``contig, pos``; add ``sample`` for per-sample allele lists).
     """
-    d = qcounts.join(sites.select(*SITE, "alleles"), SITE)
+    key = key or SITE
+    d = qcounts.join(sites.select(*key, "alleles"), key)
     n = F.size("alleles")
     genos = genotype_pairs(n) if ploidy == 2 else F.transform(
         F.sequence(F.lit(0), n - 1), lambda k: F.struct(k.alias("j"), k.alias("k")))
@@ -119,8 +123,8 @@ def reference_confidence(qcounts: DataFrame, tiles: DataFrame, samples: DataFram
     bases get ``dp 0, pl [0, 0, 0], gq 0``.
 
     The result has one row per position and sample by definition; the
-    sample list is a small dimension table, so the position grid is built
-    from genome tiles joined with it (broadcast by adaptive execution).
+    sample list is a small, size-checked dimension attached to every
+    position and exploded (see :mod:`shoalgen.operators.dims`).
     """
     e = ERR.format(q="q")
     pr = f"if(allele = ref, 1D - {e}, {e} / 3D)"
@@ -134,7 +138,7 @@ def reference_confidence(qcounts: DataFrame, tiles: DataFrame, samples: DataFram
     positions = tiles.select("contig", "start", F.posexplode(F.split("seq", "")).alias("i", "b"))
     positions = positions.where(F.col("b") != "N").select(
         "contig", (F.col("start") + F.col("i")).alias("pos"))
-    grid = positions.crossJoin(F.broadcast(samples.select("sample").distinct()))
+    grid = positions.withColumn("sample", F.explode(value_list(samples, "sample")))
     d = grid.join(cov, CELL, "left")
     d = d.select(*CELL, F.coalesce("dp", F.lit(0)).cast("int").alias("dp"),
                  F.when(F.col("c0").isNull(), F.array(F.lit(0), F.lit(0), F.lit(0)))
