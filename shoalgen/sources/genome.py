@@ -121,6 +121,18 @@ def write_fai(fai: DataFrame, path: str) -> None:
         .coalesce(1).write.mode("overwrite").text(path))
 
 
+def write_sequence_dictionary(contigs: DataFrame, path: str) -> None:
+    """Write a ``.dict`` file: an ``@HD`` line, then one ``@SQ`` line per
+    contig (name, length, MD5) in genome order."""
+    hd = contigs.sparkSession.createDataFrame([(-1, "@HD\tVN:1.6")], "contig_idx int, value string")
+    sq = contigs.select("contig_idx", F.concat_ws(
+        "\t", F.lit("@SQ"), F.concat(F.lit("SN:"), "contig"),
+        F.concat(F.lit("LN:"), F.col("length").cast("string")),
+        F.concat(F.lit("M5:"), "md5")).alias("value"))
+    hd.unionByName(sq).orderBy("contig_idx").select("value").coalesce(1) \
+        .write.mode("overwrite").text(path)
+
+
 def read_fai(spark: SparkSession, path: str) -> DataFrame:
     """Contig names, order and lengths from a ``.fai`` file."""
     t = spark.read.text(path).select(
