@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalgen.functions.columns import reference_span, sample_from_file, tag_map
+from shoalgen.functions.columns import reference_span, sample_from_file, strip_ws, tag_map
 
 FLAG_PAIRED = 1
 FLAG_PROPER = 2
@@ -62,7 +62,7 @@ def rejected_alignments(aln: DataFrame) -> DataFrame:
 def listed_paths(path_lists: DataFrame) -> DataFrame:
     """Distinct trimmed paths per list; empty lines skipped."""
     return path_lists.select(
-        "list_path", F.trim(F.col("line")).alias("file_path")
+        "list_path", strip_ws("line").alias("file_path")
     ).where(F.col("file_path") != "").distinct()
 
 
