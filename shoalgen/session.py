@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables below it so that every executor (and a rerun
-    after a lost executor) sees the same files.
+    after a lost executor) sees the same files.  When the setting is absent
+    the context's checkpoint folder is used; a local-mode session without
+    either gets a fresh folder of its own, while a cluster session fails,
+    since a machine-local folder is not shared.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        base = tempfile.mkdtemp(prefix="shoalgen-")
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
