@@ -28,7 +28,7 @@ def _records(spark: SparkSession, data_dir: str, sheets: str | None = None) -> D
 
 
 def _intervals(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
-    lengths = G.contig_lengths(read_table(spark, data_dir, "fasta_lines"))
+    lengths = G.stored_lengths(read_table(spark, data_dir, "fasta_lines"))
     iv = SH.interval_lists(read_table(spark, data_dir, "interval_specs"), lengths)
     return iv.where(F.col("spec_path").rlike(which))
 
@@ -40,7 +40,7 @@ def sample_map_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-contig intervals per interval list, unknown names flagged."""
-    lengths = G.contig_lengths(read_table(spark, data_dir, "fasta_lines"))
+    lengths = G.stored_lengths(read_table(spark, data_dir, "fasta_lines"))
     return SH.interval_lists(read_table(spark, data_dir, "interval_specs"), lengths)
 
 
@@ -88,7 +88,7 @@ def gvcf_block_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = SH.accepted_samples(read_table(spark, data_dir, "sample_sheet"))
     raw = read_table(spark, data_dir, "gvcf_records").join(
         samples.select(F.col("path").alias("file_path")).distinct(), "file_path", "left_semi")
-    return validate_gvcf(raw, G.contig_lengths(read_table(spark, data_dir, "fasta_lines")))
+    return validate_gvcf(raw, G.stored_lengths(read_table(spark, data_dir, "fasta_lines")))
 
 
 def validate_gvcf(raw: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -217,5 +217,5 @@ def vcf_export(spark: SparkSession, data_dir: str, which: str = "nuclear") -> Da
     """Import the cohort, joint-genotype it and write one annotated VCF."""
     base = new_output_dir(spark, "joint")
     _import(spark, data_dir, f"{base}/cohort", which)
-    lengths = G.contig_lengths(read_table(spark, data_dir, "fasta_lines"))
+    lengths = G.stored_lengths(read_table(spark, data_dir, "fasta_lines"))
     return joint_vcf(spark, f"{base}/cohort", lengths, f"{base}/cohort.vcf")

@@ -73,7 +73,7 @@ def depth_capping(spark: SparkSession, data_dir: str, max_depth: int = 250) -> D
 def reference_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hom-ref confidence for every genome position and sample."""
     aln = _aln(spark, data_dir)
-    tiles = G.genome_tiles(_lines(spark, data_dir))
+    tiles = G.stored_tiles(_lines(spark, data_dir))
     qc = P.quality_counts(P.calling_bases(aln))
     return P.reference_confidence(qc, tiles, aln.select("sample").distinct())
 
@@ -112,7 +112,7 @@ def unmapped_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fasta_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genome tiles of 1000 bases."""
-    return G.genome_tiles(_lines(spark, data_dir))
+    return G.stored_tiles(_lines(spark, data_dir))
 
 
 def contig_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def read_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, breadth, GC and mapq per sample and genome contig."""
     aln = _aln(spark, data_dir)
-    return ST.coverage_stats(aln, G.contig_lengths(_lines(spark, data_dir)), aln.select("sample"))
+    return ST.coverage_stats(aln, G.stored_lengths(_lines(spark, data_dir)), aln.select("sample"))
 
 
 def binned_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,13 +161,13 @@ def binned_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """C-to-T and G-to-A rates by offset from the read ends."""
-    return ST.damage_profile(_aln(spark, data_dir), G.genome_tiles(_lines(spark, data_dir)))
+    return ST.damage_profile(_aln(spark, data_dir), G.stored_tiles(_lines(spark, data_dir)))
 
 
 def coordinate_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record ranked in genome coordinate order, unmapped last."""
     aln = _aln(spark, data_dir)
-    return sort_alignments(aln, G.contig_lengths(_lines(spark, data_dir))).select(
+    return sort_alignments(aln, G.stored_lengths(_lines(spark, data_dir))).select(
         "rank", "read_id", "flag", "contig", "start")
 
 
@@ -183,7 +183,7 @@ def sort_alignments(aln: DataFrame, lengths: DataFrame, group: list[str] | None
 def contig_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contigs named by VCF headers, gVCFs or alignments that the genome
     lacks, or whose declared length differs."""
-    lengths = G.contig_lengths(_lines(spark, data_dir)).select("contig", F.col("length").alias("_gl"))
+    lengths = G.stored_lengths(_lines(spark, data_dir)).select("contig", F.col("length").alias("_gl"))
     hdr = read_table(spark, data_dir, "vcf_headers").where(F.col("line").startswith("##contig=<"))
     hdr = hdr.select(F.lit("vcf_header").alias("source"),
                      F.regexp_extract("line", r"[<,]ID=([^,>]+)", 1).alias("contig"),

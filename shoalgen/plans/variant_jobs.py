@@ -74,7 +74,7 @@ def reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genome bases under each site's REF, with a mismatch flag."""
     lines = read_table(spark, data_dir, "fasta_lines")
     return reference_check_of(read_table(spark, data_dir, "vcf_lines"),
-                              G.genome_tiles(lines), G.contig_lengths(lines))
+                              G.stored_tiles(lines), G.stored_lengths(lines))
 
 
 def reference_check_of(vcf_lines: DataFrame, tiles: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def variant_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "fasta_lines")
     v = read_table(spark, data_dir, "vcf_lines").select(
         "file_path", F.col("chrom").alias("contig"), "pos", "ref", "alt")
-    return NZ.normalize_variants(v, G.genome_tiles(lines), G.contig_lengths(lines))
+    return NZ.normalize_variants(v, G.stored_tiles(lines), G.stored_lengths(lines))
 
 
 def rank_sum_annotation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ the planner broadcasts the tiles (small genomes) or shuffles them
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +91,60 @@ def contig_lengths(lines: DataFrame) -> DataFrame:
         "contig", "contig_idx", F.coalesce("length", F.lit(0)).cast("long").alias("length"))
 
 
+def input_fingerprint(lines: DataFrame) -> str | None:
+    """Checksum of the files behind ``lines`` (names, sizes, modification
+    times); None when the DataFrame is not read from files."""
+    files = sorted(lines.inputFiles())
+    if not files:
+        return None
+    spark = lines.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.md5("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def _done(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def stored_genome(lines: DataFrame, tile: int = TILE) -> tuple[DataFrame, DataFrame]:
+    """Genome tiles and contig lengths, built once per FASTA input and kept
+    as Parquet below the shared folder.
+
+    The genome is a fixed dimension that almost every job joins against;
+    rebuilding it means a running scan over every FASTA line, so jobs read
+    the stored tables instead.  Inputs not read from files are built each
+    time.
+    """
+    from shoalgen.session import shared_dir
+
+    fp = input_fingerprint(lines)
+    if fp is None:
+        return genome_tiles(lines, tile), contig_lengths(lines)
+    spark = lines.sparkSession
+    base = f"{shared_dir(spark)}/genome-{fp}-t{tile}"
+    if not _done(spark, f"{base}/tiles"):
+        genome_tiles(lines, tile).write.mode("overwrite").parquet(f"{base}/tiles")
+    if not _done(spark, f"{base}/lengths"):
+        contig_lengths(lines).coalesce(1).write.mode("overwrite").parquet(f"{base}/lengths")
+    return spark.read.parquet(f"{base}/tiles"), spark.read.parquet(f"{base}/lengths")
+
+
+def stored_tiles(lines: DataFrame) -> DataFrame:
+    return stored_genome(lines)[0]
+
+
+def stored_lengths(lines: DataFrame) -> DataFrame:
+    return stored_genome(lines)[1]
+
+
 def contig_dictionary(lines: DataFrame, tile: int = TILE) -> DataFrame:
     """Contig names, order, lengths and MD5 of the upper-cased sequence.
 
