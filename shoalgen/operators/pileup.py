@@ -127,21 +127,26 @@ def reference_confidence(qcounts: DataFrame, tiles: DataFrame, samples: DataFram
     position and exploded (see :mod:`shoalgen.operators.dims`).
     """
     e = ERR.format(q="q")
-    pr = f"if(allele = ref, 1D - {e}, {e} / 3D)"
-    px = f"if(allele != ref, 1D - {e}, {e} / 3D)"
-    c = attach_reference_base(qcounts, tiles, out="ref").where(F.col("ref") != "N")
-    cov = c.groupBy(*CELL).agg(
-        F.sum(F.expr(f"cnt * {base_cost(pr)}")).alias("c0"),
-        F.sum(F.expr(f"cnt * {base_cost('(' + pr + ' + ' + px + ') / 2D')}")).alias("c1"),
-        F.sum(F.expr(f"cnt * {base_cost(px)}")).alias("c2"),
-        F.sum("cnt").alias("dp"))
+    # Per allele, the cost of its bases as a match, as a mismatch and under
+    # the het genotype (the same whichever allele is the reference), so the
+    # reference base is needed only once per cell, from the position grid.
+    per = qcounts.groupBy(*CELL, "allele").agg(
+        F.sum(F.expr(f"cnt * {base_cost('1D - ' + e)}")).alias("m"),
+        F.sum(F.expr(f"cnt * {base_cost(e + ' / 3D')}")).alias("x"),
+        F.sum(F.expr(f"cnt * {base_cost('(1D - ' + e + ' + ' + e + ' / 3D) / 2D')}")).alias("h"),
+        F.sum("cnt").alias("n"))
+    # At most one entry per observed allele (A, C, G, T) per cell.
+    cov = per.groupBy(*CELL).agg(F.collect_list(F.struct("allele", "m", "x")).alias("_a"),
+                                 F.sum("h").alias("c1"), F.sum("n").alias("dp"))
     positions = tiles.select("contig", "start", F.posexplode(F.split("seq", "")).alias("i", "b"))
     positions = positions.where(F.col("b") != "N").select(
-        "contig", (F.col("start") + F.col("i")).alias("pos"))
+        "contig", (F.col("start") + F.col("i")).alias("pos"), "b")
     grid = positions.withColumn("sample", F.explode(value_list(samples, "sample")))
     d = grid.join(cov, CELL, "left")
+    d = d.withColumn("c0", F.expr("aggregate(_a, 0L, (s, a) -> s + if(a.allele = b, a.m, a.x))")).withColumn(
+        "c2", F.expr("aggregate(_a, 0L, (s, a) -> s + if(a.allele = b, a.x, a.m))"))
     d = d.select(*CELL, F.coalesce("dp", F.lit(0)).cast("int").alias("dp"),
-                 F.when(F.col("c0").isNull(), F.array(F.lit(0), F.lit(0), F.lit(0)))
+                 F.when(F.col("_a").isNull(), F.array(F.lit(0), F.lit(0), F.lit(0)))
                   .otherwise(F.expr("transform(array(c0, c1, c2), x -> cast((x - least(c0, c1, c2) + 500) div 1000 as int))"))
                   .alias("pl"))
     gq = F.when((F.col("pl")[0] == 0) & (F.least(F.col("pl")[1], F.col("pl")[2]) > 0),

@@ -39,7 +39,8 @@ def aligned_bases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allele_pileup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allele counts per site, sample and strand after the 20/20 filters."""
-    return P.allele_pileup(P.calling_bases(_aln(spark, data_dir)))
+    recs = A.min_raw_mapq(read_table(spark, data_dir, "bam_records"), 20)
+    return P.allele_pileup(P.calling_bases(A.alignments(recs)))
 
 
 def genotype_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

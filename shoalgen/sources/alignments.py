@@ -48,6 +48,13 @@ def alignments(records: DataFrame) -> DataFrame:
     )
 
 
+def min_raw_mapq(records: DataFrame, min_mapq: int) -> DataFrame:
+    """Records with a stored mapq of at least ``min_mapq``, filtered on the
+    raw column so the predicate reaches the Parquet reader.  Only used
+    before filters that drop unmapped rows anyway (their mapq counts as 0)."""
+    return records.where(F.col("mapq") >= min_mapq) if min_mapq > 0 else records
+
+
 def valid_alignments(aln: DataFrame) -> DataFrame:
     """Rows whose bases and qualities have equal length."""
     return aln.where(F.length("seq") == F.length("qual"))
