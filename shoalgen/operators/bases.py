@@ -62,7 +62,10 @@ def cap_depth(bases: DataFrame, max_depth: int = 250, salts: int = 16) -> DataFr
     """
     cell = ["contig", "pos", "sample"]
     depth = bases.groupBy(*cell).agg(F.count(F.lit(1)).alias("_depth"))
-    d = bases.join(depth, cell)
+    depth = depth.select(*[F.col(c).alias(f"_d_{c}") for c in cell], "_depth")
+    # Null-safe keys: a cell whose contig or position is missing still counts.
+    d = bases.join(depth, [bases[c].eqNullSafe(depth[f"_d_{c}"]) for c in cell]).drop(
+        *[f"_d_{c}" for c in cell])
     under = d.where(F.col("_depth") <= max_depth).drop("_depth")
     over = d.where(F.col("_depth") > max_depth).drop("_depth").withColumn(
         "_h", F.md5("read_id"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalgen.session import materialize
+
 
 def contig_order_key(contig: str = "contig", lengths: DataFrame | None = None):
     """Return a function adding ``_known, _cidx`` sort columns (genome order,
@@ -35,6 +37,10 @@ def global_rank(df: DataFrame, order: list[Column | str], out: str = "rank",
     # The window is keyed by the partition id, so it keeps the range layout.
     w = Window.partitionBy("_pid", *group).orderBy(*order)
     d = d.withColumn("_local", F.rank().over(w) if dense_ties else F.row_number().over(w))
+    # Range bounds come from sampling, so a second execution could place
+    # rows differently: store the partition ids and local ranks once and
+    # take the partition counts from the stored rows.
+    d = materialize(d, "ranked")
     counts = d.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
     cw = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_off", F.coalesce(F.sum("_n").over(cw), F.lit(0))).drop("_n")

@@ -68,7 +68,9 @@ def depth_capping(spark: SparkSession, data_dir: str, max_depth: int = 250) -> D
     cell = ["contig", "pos", "sample"]
     before = b.groupBy(*cell).agg(F.count(F.lit(1)).alias("depth_before"))
     after = B.cap_depth(b, max_depth).groupBy(*cell).agg(F.count(F.lit(1)).alias("depth_after"))
-    return before.join(after, cell).select(*cell, "depth_before", "depth_after")
+    after = after.select(*[F.col(c).alias(f"_a_{c}") for c in cell], "depth_after")
+    return before.join(after, [before[c].eqNullSafe(after[f"_a_{c}"]) for c in cell]).select(
+        *cell, "depth_before", "depth_after")
 
 
 def reference_confidence(spark: SparkSession, data_dir: str) -> DataFrame:

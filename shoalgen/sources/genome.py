@@ -58,13 +58,13 @@ def genome_lines(lines: DataFrame) -> DataFrame:
         F.col("cum_bytes").alias("byte_offset"))
 
 
-def genome_tiles(lines: DataFrame, tile: int = TILE) -> DataFrame:
+def genome_tiles(lines: DataFrame, tile: int = TILE, glines: DataFrame | None = None) -> DataFrame:
     """Upper-case genome tiles ``contig, start, contig_idx, seq``.
 
     A line may straddle a tile edge, so each line is cut into pieces per
     tile; a tile is at most ``tile / line width + 1`` pieces, a bounded group.
     """
-    g = genome_lines(lines).where(F.col("nb") > 0)
+    g = (glines if glines is not None else genome_lines(lines)).where(F.col("nb") > 0)
     t = g.select(
         "contig", "contig_idx", "bases", "offset", "nb",
         F.explode(F.sequence(F.floor(F.col("offset") / tile),
@@ -83,10 +83,11 @@ def genome_tiles(lines: DataFrame, tile: int = TILE) -> DataFrame:
              "contig_idx", "seq")
 
 
-def contig_lengths(lines: DataFrame) -> DataFrame:
+def contig_lengths(lines: DataFrame, glines: DataFrame | None = None) -> DataFrame:
     """``contig, contig_idx, length`` for every header, empty contigs included."""
     hdr = contig_headers(lines)
-    lens = genome_lines(lines).groupBy("contig_idx").agg(F.sum("nb").alias("length"))
+    lens = (glines if glines is not None else genome_lines(lines)).groupBy("contig_idx").agg(
+        F.sum("nb").alias("length"))
     return hdr.join(lens, "contig_idx", "left").select(
         "contig", "contig_idx", F.coalesce("length", F.lit(0)).cast("long").alias("length"))
 
@@ -130,10 +131,13 @@ def stored_genome(lines: DataFrame, tile: int = TILE) -> tuple[DataFrame, DataFr
         return genome_tiles(lines, tile), contig_lengths(lines)
     spark = lines.sparkSession
     base = f"{shared_dir(spark)}/genome-{fp}-t{tile}"
-    if not _done(spark, f"{base}/tiles"):
-        genome_tiles(lines, tile).write.mode("overwrite").parquet(f"{base}/tiles")
-    if not _done(spark, f"{base}/lengths"):
-        contig_lengths(lines).coalesce(1).write.mode("overwrite").parquet(f"{base}/lengths")
+    if not (_done(spark, f"{base}/tiles") and _done(spark, f"{base}/lengths")):
+        # Both tables come from the annotated lines: scan the FASTA once.
+        if not _done(spark, f"{base}/lines"):
+            genome_lines(lines).write.mode("overwrite").parquet(f"{base}/lines")
+        gl = spark.read.parquet(f"{base}/lines")
+        genome_tiles(lines, tile, gl).write.mode("overwrite").parquet(f"{base}/tiles")
+        contig_lengths(lines, gl).coalesce(1).write.mode("overwrite").parquet(f"{base}/lengths")
     return spark.read.parquet(f"{base}/tiles"), spark.read.parquet(f"{base}/lengths")
 
 
