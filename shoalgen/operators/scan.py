@@ -47,3 +47,30 @@ def running_scan(df: DataFrame, order: str, sums: dict[str, str] | None = None,
         *[(F.col(f"_ps_{o}") + F.col(f"_ls_{o}")).alias(o) for o in sums],
         *[F.greatest(F.col(f"_pm_{o}"), F.col(f"_lm_{o}")).alias(o) for o in maxes])
     return out
+
+
+def blocked_lag(df: DataFrame, by: list[str], order: list[str], block: F.Column,
+                values: dict[str, str]) -> DataFrame:
+    """Add the previous row's values (in ``order`` within groups ``by``)
+    without a window over a whole group.
+
+    ``block`` is a coarse, order-preserving function of the order key (for
+    example ``floor(pos / 65536)``).  Rows are lagged inside their block;
+    the first row of a block takes the last row of the nearest earlier
+    block from a table with one row per block.  ``values`` maps output names
+    to the columns whose previous value is wanted.
+    """
+    d = df.withColumn("_lag_blk", block)
+    w = Window.partitionBy(*by, "_lag_blk").orderBy(*order)
+    d = d.withColumn("_lag_first", F.row_number().over(w) == 1)
+    for out, col in values.items():
+        d = d.withColumn(out, F.lag(col).over(w))
+    last = d.groupBy(*by, "_lag_blk").agg(
+        F.max_by(F.struct(*[F.col(c).alias(o) for o, c in values.items()]),
+                 F.struct(*order)).alias("_lag_last"))
+    bw = Window.partitionBy(*by).orderBy("_lag_blk")
+    last = last.select(*by, "_lag_blk", F.lag("_lag_last").over(bw).alias("_lag_prev"))
+    d = d.join(last, [*by, "_lag_blk"], "left")
+    for out in values:
+        d = d.withColumn(out, F.when(F.col("_lag_first"), F.col(f"_lag_prev.{out}")).otherwise(F.col(out)))
+    return d.drop("_lag_blk", "_lag_first", "_lag_prev")

@@ -4,12 +4,13 @@ joint genotyping to a cohort VCF."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalgen.operators import annotate as AN
 from shoalgen.operators import combine as CB
 from shoalgen.operators.joint import joint_genotype
+from shoalgen.operators.scan import blocked_lag
 from shoalgen.session import new_output_dir, read_table
 from shoalgen.sources import cohort_store as CS
 from shoalgen.sources import genome as G
@@ -92,8 +93,9 @@ def gvcf_block_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_gvcf(raw: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Problems per gVCF line.  Windows run per file and contig (one
-    sample's records of one contig), never over a whole table."""
+    """Problems per gVCF line.  The previous line of a file and contig is
+    found with block-local windows (see :func:`blocked_lag`), so a long
+    contig of one file is never sorted in a single task."""
     dup = raw.groupBy("file_path", "line_no").agg(
         F.count(F.lit(1)).alias("_n"), F.first("chrom").alias("contig"),
         F.first("pos").alias("start")).where(F.col("_n") > 1).select(
@@ -103,10 +105,9 @@ def validate_gvcf(raw: DataFrame, lengths: DataFrame) -> DataFrame:
     r = r.select("file_path", "line_no", F.col("chrom").alias("contig"), F.col("pos").alias("start"),
                  F.coalesce(info, F.col("pos") + F.length("ref") - 1).alias("end"))
     r = r.join(lengths.select("contig", "length"), "contig", "left")
-    by_line = Window.partitionBy("file_path", "contig").orderBy("line_no")
-    by_pos = Window.partitionBy("file_path", "contig").orderBy("start", "line_no")
-    r = r.withColumn("_prev_start", F.lag("start").over(by_line)).withColumn(
-        "_prev_end", F.lag("end").over(by_pos))
+    by = ["file_path", "contig"]
+    r = blocked_lag(r, by, ["line_no"], F.floor(F.col("line_no") / 65536), {"_prev_start": "start"})
+    r = blocked_lag(r, by, ["start", "line_no"], F.floor(F.col("start") / 65536), {"_prev_end": "end"})
     checks = [
         ("unsorted", F.col("_prev_start") > F.col("start")),
         ("overlap", F.col("_prev_end") >= F.col("start")),

@@ -39,9 +39,10 @@ def contig_headers(lines: DataFrame) -> DataFrame:
     hdr = lines.where(F.col("line").startswith(">")).select(
         F.col("line_no").alias("hdr"),
         F.regexp_extract("line", r"^>(\S*)", 1).alias("contig"))
-    # Headers number the contigs, one row each: small by construction.
-    return hdr.withColumn(
-        "contig_idx", (F.row_number().over(Window.orderBy("hdr")) - 1).cast("int"))
+    # Each header's order is the count of headers before it: a blocked
+    # running sum, so even a genome of many scaffolds is numbered in parallel.
+    hdr = running_scan(hdr.withColumn("_one", F.lit(1)), "hdr", sums={"contig_idx": "_one"})
+    return hdr.select("hdr", "contig", F.col("contig_idx").cast("int"))
 
 
 def genome_lines(lines: DataFrame) -> DataFrame:
