@@ -19,8 +19,8 @@ def write_reads(parsed: DataFrame, path: str) -> None:
     Both writes overwrite their folders, so a rerun after a stop gives the
     same tables.
     """
-    R.valid_reads(parsed).write.mode("overwrite").partitionBy("sample").parquet(f"{path}/reads")
-    R.quarantined(parsed).write.mode("overwrite").parquet(f"{path}/quarantine")
+    R.valid_reads(parsed).write.mode("errorifexists").partitionBy("sample").parquet(f"{path}/reads")
+    R.quarantined(parsed).write.mode("errorifexists").parquet(f"{path}/quarantine")
 
 
 def fastq_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,33 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def published_attempt(spark: SparkSession, base: str, last: str) -> str | None:
+    """The first ``base/attempt-*`` folder whose ``last`` table finished
+    writing (it is written last, so the whole attempt is complete)."""
+    if not path_exists(spark, base):
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    subs = sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
+    for sub in subs:
+        if sub.rsplit("/", 1)[-1].startswith("attempt-") and path_exists(spark, f"{sub}/{last}/_SUCCESS"):
+            return sub
+    return None
+
+
+def new_attempt(base: str) -> str:
+    """A fresh attempt folder below ``base``; earlier, unfinished attempts
+    are left alone and simply never read."""
+    return f"{base.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet below the shared folder and read it back.
 
@@ -71,7 +98,7 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

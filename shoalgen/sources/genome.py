@@ -110,12 +110,6 @@ def input_fingerprint(lines: DataFrame) -> str | None:
     return hashlib.md5("\n".join(parts).encode()).hexdigest()[:16]
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stored_genome(lines: DataFrame, tile: int = TILE) -> tuple[DataFrame, DataFrame]:
     """Genome tiles and contig lengths, built once per FASTA input and kept
     as Parquet below the shared folder.
@@ -125,21 +119,22 @@ def stored_genome(lines: DataFrame, tile: int = TILE) -> tuple[DataFrame, DataFr
     the stored tables instead.  Inputs not read from files are built each
     time.
     """
-    from shoalgen.session import shared_dir
+    from shoalgen.session import new_attempt, published_attempt, shared_dir
 
     fp = input_fingerprint(lines)
     if fp is None:
         return genome_tiles(lines, tile), contig_lengths(lines)
     spark = lines.sparkSession
     base = f"{shared_dir(spark)}/genome-{fp}-t{tile}"
-    if not (_done(spark, f"{base}/tiles") and _done(spark, f"{base}/lengths")):
+    done = published_attempt(spark, base, "lengths")
+    if done is None:
+        done = new_attempt(base)
         # Both tables come from the annotated lines: scan the FASTA once.
-        if not _done(spark, f"{base}/lines"):
-            genome_lines(lines).write.mode("overwrite").parquet(f"{base}/lines")
-        gl = spark.read.parquet(f"{base}/lines")
-        genome_tiles(lines, tile, gl).write.mode("overwrite").parquet(f"{base}/tiles")
-        contig_lengths(lines, gl).coalesce(1).write.mode("overwrite").parquet(f"{base}/lengths")
-    return spark.read.parquet(f"{base}/tiles"), spark.read.parquet(f"{base}/lengths")
+        genome_lines(lines).write.parquet(f"{done}/lines")
+        gl = spark.read.parquet(f"{done}/lines")
+        genome_tiles(lines, tile, gl).write.parquet(f"{done}/tiles")
+        contig_lengths(lines, gl).coalesce(1).write.parquet(f"{done}/lengths")
+    return spark.read.parquet(f"{done}/tiles"), spark.read.parquet(f"{done}/lengths")
 
 
 def stored_tiles(lines: DataFrame) -> DataFrame:
@@ -179,7 +174,7 @@ def write_fai(fai: DataFrame, path: str) -> None:
     """Write a ``.fai`` index as tab-separated text, contigs in file order."""
     (fai.orderBy("contig_idx")
         .select(F.concat_ws("\t", "contig", "length", "offset", "line_bases", "line_width"))
-        .coalesce(1).write.mode("overwrite").text(path))
+        .coalesce(1).write.mode("errorifexists").text(path))
 
 
 def write_sequence_dictionary(contigs: DataFrame, path: str) -> None:
@@ -191,7 +186,7 @@ def write_sequence_dictionary(contigs: DataFrame, path: str) -> None:
         F.concat(F.lit("LN:"), F.col("length").cast("string")),
         F.concat(F.lit("M5:"), "md5")).alias("value"))
     hd.unionByName(sq).orderBy("contig_idx").select("value").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)
 
 
 def read_fai(spark: SparkSession, path: str) -> DataFrame:
