@@ -99,7 +99,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_by
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows)
               .select("lang", "rank").distinct())
     rows = (known.select("lang", F.xxhash64("text").alias("rank"), F.substring("text", 1, ROW_CHARS).alias("text"))
-            .join(picked, ["lang", "rank"]).dropDuplicates(["lang", "rank"]).orderBy("lang", "rank").collect())
+            .join(F.broadcast(picked), ["lang", "rank"]).dropDuplicates(["lang", "rank"]).orderBy("lang", "rank").collect())
     texts = defaultdict(list)
     for row in rows:
         texts[row["lang"]].append(row["text"])

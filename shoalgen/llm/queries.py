@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from shoalgen.llm.benchmarks import mark_benchmark_text
 from shoalgen.llm.languages import fit_languages, identify_languages
+from shoalgen.llm.licenses import find_licenses
 from shoalgen.llm.merge_pieces import MergeVocabulary, encode_texts
 from shoalgen.llm.piece_counts import PieceVocabulary, count_pieces
 from shoalgen.llm.private_data import KINDS, find_private_data
+from shoalgen.llm.quality import ledger, passes
 from shoalgen.llm.sharding import assign_shards
 from shoalgen.session import read_table
 
@@ -55,6 +57,20 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measurements of every document, and whether the current policy keeps it."""
+    rows = ledger(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       (~passes("base")).alias("base_failed"), passes("2024-2").alias("kept"), "failed")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    found = find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"),
+                        F.concat_ws(",", F.transform("licenses", lambda m: m["license"])).alias("licenses"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """What every document shares with the benchmark."""
     marked = mark_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
