@@ -12,9 +12,11 @@ from shoalgen.llm.benchmarks import mark_benchmark_text
 from shoalgen.llm.languages import fit_languages, identify_languages
 from shoalgen.llm.licenses import find_licenses
 from shoalgen.llm.merge_pieces import MergeVocabulary, encode_texts
+from shoalgen.llm.near_copies import group_near_copies
 from shoalgen.llm.piece_counts import PieceVocabulary, count_pieces
 from shoalgen.llm.private_data import KINDS, find_private_data
 from shoalgen.llm.quality import ledger, passes
+from shoalgen.llm.repeats import remove_repeats
 from shoalgen.llm.sharding import assign_shards
 from shoalgen.session import read_table
 
@@ -71,6 +73,19 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
                         F.concat_ws(",", F.transform("licenses", lambda m: m["license"])).alias("licenses"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once passages that earlier documents hold are cut out."""
+    found = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return group_near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """What every document shares with the benchmark."""
     marked = mark_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
