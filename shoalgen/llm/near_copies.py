@@ -167,7 +167,8 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
     groups = components(links)
 
     placed = known.join(classes.select("digest", "id"), "digest", "left").join(groups, "id", "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id", "doc_id")).otherwise(F.col("doc_id"))
+    linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    component = F.when(linked, F.coalesce("component", "id")).otherwise(F.col("doc_id"))
     return placed.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 

@@ -14,7 +14,8 @@ byte dozens of times, so positions are thinned first:
    goes back to where the stretches came from.
 3. Each document drops the windows whose class has a smaller document.
 
-Stretches are sent once for each block of documents. An anchor found in very
+Of documents with equal texts only the first takes part; the others lose all of
+theirs. Stretches are sent once for each block of documents. An anchor found in very
 many blocks could still bring too many of them together (the end of a common
 passage is followed by something else each time), so its windows travel one by
 one, each to the place its own hash gives.
@@ -34,7 +35,7 @@ from shoalgen.session import materialize
 LENGTH = 50
 ANCHOR = 16
 BLOCKS_PER_PARTITION = 4
-COMMON_BLOCKS = 64
+COMMON_BLOCKS = 1024
 
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -126,15 +127,20 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table([keys, *lists], names=["block", "anchors", "common"])
 
 
-def _stretches(texts: pa.Table, shared: pa.Table, length: int):
-    """Per slice of a block: offsets, first row, bytes, and the stretches (row, first and last window, key) to look at."""
+def _stretches(texts: pa.Table, notes: pa.Table, length: int):
+    """Per slice of a block: first row, bytes, offsets, the stretches to look at
+    (row, first and last window, key, what they meet by), and the block's later copies."""
+    shared, copies = (notes.filter(pc.is_valid(notes.column(c))) for c in ("anchors", "copies"))
     (anchors, _), (common, _) = _flat(shared.column("anchors")), _flat(shared.column("common"))
+    copy = np.isin(texts.column("doc_id").to_numpy(), _flat(copies.column("copies"))[0])
     anchors = anchors.view(np.uint64)
     order = np.argsort(anchors)
     anchors, common = anchors[order], common[order]
     text = texts.column("text").combine_chunks()
     for row, data, offsets in slices(text if isinstance(text, pa.Array) else pa.concat_arrays(text.chunks)):
         rows, first, last, h = _runs(data, offsets, length)
+        new = ~copy[rows + row]
+        rows, first, last, h = rows[new], first[new], last[new], h[new]
         if len(anchors) and len(h):
             at = np.minimum(np.searchsorted(anchors, h), len(anchors) - 1)
             known = anchors[at] == h
@@ -145,10 +151,10 @@ def _stretches(texts: pa.Table, shared: pa.Table, length: int):
             sent = np.concatenate([h[whole], np.zeros(len(each), np.uint64)])
             rows, first, last = np.append(rows[whole], own), np.append(first[whole], each), np.append(last[whole], each)
             keys = run_hashes(data, first, last + length, fold=False)
-            yield row, data, offsets, rows, first, last, keys, np.where(sent > 0, sent, keys)
+            yield row, data, offsets, rows, first, last, keys, np.where(sent > 0, sent, keys), copy
         else:
             none = np.zeros(0, np.int64)
-            yield row, data, offsets, none, none, none, none.view(np.uint64), none.view(np.uint64)
+            yield row, data, offsets, none, none, none, none.view(np.uint64), none.view(np.uint64), copy
 
 
 def _send(length: int, buckets: int):
@@ -156,7 +162,7 @@ def _send(length: int, buckets: int):
     def send(key, texts: pa.Table, shared: pa.Table) -> pa.Table:
         ids = texts.column("doc_id").to_numpy()
         keys, docs, sizes, parts, to = [], [], [], [], []
-        for row, data, _, rows, first, last, key_, sent in _stretches(texts, shared, length):
+        for row, data, _, rows, first, last, key_, sent, _ in _stretches(texts, shared, length):
             own = ids[rows + row]
             order = np.lexsort((own, key_))
             one = order[np.concatenate(([True], key_[order][1:] != key_[order][:-1]))[:len(order)]]
@@ -258,7 +264,6 @@ def _meet(length: int):
 def _cut(length: int):
     """Removes from a block's documents the windows that a smaller document has."""
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
-        shared = told.filter(pc.is_valid(told.column("anchors")))
         answers = told.filter(pc.is_valid(told.column("keys")))
         (keys, _), (firsts, _), (least, _) = (_flat(answers.column(c)) for c in ("keys", "firsts", "docs"))
         keys = keys.view(np.uint64)
@@ -266,7 +271,7 @@ def _cut(length: int):
         keys, firsts, least = keys[order], firsts[order].astype(np.int64), least[order]
         ids = texts.column("doc_id").to_numpy()
         spans, kept = [], []
-        for row, data, offsets, rows, first, last, key, _ in _stretches(texts, shared, length):
+        for row, data, offsets, rows, first, last, key, _, copy in _stretches(texts, told, length):
             low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
             at, place = spread(low, high - low)
             run = np.repeat(np.arange(len(key)), high - low)
@@ -278,8 +283,8 @@ def _cut(length: int):
             np.add.at(change, begin[gone], 1)
             np.add.at(change, end[gone], -1)
             covered = np.cumsum(change[:-1]) > 0
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                own = covered[a:b]
+            for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+                own = covered[a:b] | copy[row + k]
                 turns = np.flatnonzero(np.diff(np.concatenate(([False], own, [False])).astype(np.int8)))
                 spans.append([{"start": x, "end": y} for x, y in turns.reshape(-1, 2).tolist()])
                 kept.append(data[a:b][~own].tobytes() if len(turns) else data[a:b].tobytes())
@@ -304,12 +309,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     texts = docs.select(doc_id.alias("doc_id"), "text", F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("long").alias("block"))
     anchors = texts.mapInArrow(_anchors(length, buckets), "bucket long, anchors array<long>, blocks array<int>")
-    shared = materialize(anchors.groupBy("bucket").applyInArrow(_shared, "block long, anchors array<long>, common array<boolean>"), "anchors")
+    shared = anchors.groupBy("bucket").applyInArrow(_shared, "block long, anchors array<long>, common array<boolean>")
+    digests = docs.where(F.octet_length("text") >= length).select(doc_id.alias("doc_id"), F.md5("text").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = digests.join(first, "digest").where("doc_id > first").distinct().groupBy(
+        F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("long").alias("block")).agg(F.collect_list("doc_id").alias("copies"))
+    notes = materialize(shared.unionByName(copies, allowMissingColumns=True), "notes")
     here = texts.groupBy("block")
-    sent = here.cogroup(shared.groupBy("block")).applyInArrow(
+    sent = here.cogroup(notes.groupBy("block")).applyInArrow(
         _send(length, buckets), "bucket long, block long, keys array<long>, docs array<long>, sizes array<int>, stretches binary")
     answers = sent.groupBy("bucket").applyInArrow(_meet(length), "block long, keys array<long>, firsts array<int>, docs array<long>")
-    told = shared.unionByName(answers, allowMissingColumns=True)
+    told = notes.unionByName(answers, allowMissingColumns=True)
     out = here.cogroup(told.groupBy("block")).applyInArrow(
         _cut(length), "doc_id long, removed array<struct<start:long,end:long>>, kept binary")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(2**63 - 1)))
