@@ -34,7 +34,7 @@ from shoalgen.session import materialize
 
 LENGTH = 50
 ANCHOR = 16
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 2
 COMMON_BLOCKS = 1024
 
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
