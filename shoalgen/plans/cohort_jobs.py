@@ -152,8 +152,9 @@ def cohort_update(spark: SparkSession, data_dir: str, which: str = "nuclear") ->
 
 
 def cohort_scan(spark: SparkSession, data_dir: str, which: str = "nuclear",
-                scan: str | None = "mito") -> DataFrame:
-    """Read an imported cohort back, limited to a second interval list."""
+                scan: str | None = None) -> DataFrame:
+    """Read an imported cohort back: all rows, or those that overlap the interval
+    list named by ``scan``."""
     path = new_output_dir(spark, "cohort")
     _import(spark, data_dir, path, which)
     iv = _intervals(spark, data_dir, scan).where("known") if scan else None

@@ -14,11 +14,8 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_reads(parsed: DataFrame, path: str) -> None:
-    """Store valid reads (partitioned by sample) and quarantined records.
-
-    Both writes overwrite their folders, so a rerun after a stop gives the
-    same tables.
-    """
+    """Store valid reads (partitioned by sample) and quarantined records in
+    new folders below ``path``."""
     R.valid_reads(parsed).write.mode("errorifexists").partitionBy("sample").parquet(f"{path}/reads")
     R.quarantined(parsed).write.mode("errorifexists").parquet(f"{path}/quarantine")
 
@@ -27,8 +24,10 @@ def fastq_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid reads, written as Parquet and read back; invalid records go to
     a quarantine table with their reason."""
     path = new_output_dir(spark, "reads")
-    write_reads(_parsed(spark, data_dir), path)
-    return spark.read.parquet(f"{path}/reads").select(*R.READ_COLS)
+    parsed = _parsed(spark, data_dir)
+    write_reads(parsed, path)
+    # the schema keeps sample names like 007 as text
+    return spark.read.schema(R.valid_reads(parsed).schema).parquet(f"{path}/reads").select(*R.READ_COLS)
 
 
 def read_length_filter(spark: SparkSession, data_dir: str, min_len: int = 25) -> DataFrame:

@@ -236,11 +236,12 @@ def attach_reference_base(df: DataFrame, tiles: DataFrame, contig: str = "contig
 def attach_reference_window(df: DataFrame, tiles: DataFrame, lengths: DataFrame,
                             contig: str, start: str, length: str, out: str,
                             tile: int = TILE) -> DataFrame:
-    """Add the genome bases ``start .. start + length - 1`` (length < tile).
+    """Add the genome bases ``start .. start + length - 1``.
 
-    The window may straddle a tile edge, so the tiles of its first and last
-    base are both joined.  The result is null when the contig is unknown
-    or the window leaves it.
+    The tiles of a window's first and last base are joined to it; windows over
+    more tiles, which are few, are put together from all of theirs and joined
+    as a whole.  The result is null when the contig is unknown or the window
+    leaves it.
     """
     a = tiles.select(F.col("contig").alias("_ac"), F.col("start").alias("_as"),
                      F.col("seq").alias("_aseq"))
@@ -249,13 +250,18 @@ def attach_reference_window(df: DataFrame, tiles: DataFrame, lengths: DataFrame,
     ln = lengths.select(F.col("contig").alias("_lc"), F.col("length").alias("_clen"))
     d = df.withColumn("_t0", tile_of(F.col(start), tile)).withColumn(
         "_t1", tile_of(F.col(start) + F.col(length) - 1, tile))
+    wide = (d.where(F.col("_t1") > F.col("_t0") + tile).select(F.col(contig).alias("_wc"), "_t0", "_t1").distinct()
+            .select("_wc", F.col("_t0").alias("_w0"), F.col("_t1").alias("_w1"), F.explode(F.sequence("_t0", "_t1", F.lit(tile))).alias("_wt")))
+    wide = wide.join(a, (wide["_wc"] == a["_ac"]) & (wide["_wt"] == a["_as"])).groupBy("_wc", "_w0", "_w1").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_as", "_aseq"))), lambda t: t["_aseq"]), "").alias("_wseq"))
+    d = d.join(wide, (d[contig] == wide["_wc"]) & (d["_t0"] == wide["_w0"]) & (d["_t1"] == wide["_w1"]), "left")
     d = d.join(ln, d[contig] == ln["_lc"], "left")
     d = d.join(a, (d[contig] == a["_ac"]) & (d["_t0"] == a["_as"]), "left")
     d = d.join(b, (d[contig] == b["_bc"]) & (d["_t1"] == b["_bs"]), "left")
-    text = F.when(F.col("_t0") == F.col("_t1"), F.col("_aseq")).otherwise(
+    text = F.when(F.col("_wseq").isNotNull(), F.col("_wseq")).when(F.col("_t0") == F.col("_t1"), F.col("_aseq")).otherwise(
         F.concat(F.col("_aseq"), F.col("_bseq")))
     win = F.expr(f"substring(_txt, cast({start} - _t0 + 1 as int), cast({length} as int))")
     ok = (F.col(start) >= 1) & (F.col(start) + F.col(length) - 1 <= F.col("_clen"))
     d = d.withColumn("_txt", text)
     return d.withColumn(out, F.when(ok & F.col("_clen").isNotNull(), win)).drop(
-        "_t0", "_t1", "_lc", "_clen", "_ac", "_as", "_aseq", "_bc", "_bs", "_bseq", "_txt")
+        "_t0", "_t1", "_wc", "_w0", "_w1", "_wseq", "_lc", "_clen", "_ac", "_as", "_aseq", "_bc", "_bs", "_bseq", "_txt")
