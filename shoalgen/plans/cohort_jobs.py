@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shoalgen.operators import annotate as AN
 from shoalgen.operators import combine as CB
+from shoalgen.operators import consensus as CN
 from shoalgen.operators.joint import joint_genotype
 from shoalgen.operators.scan import blocked_lag
-from shoalgen.session import new_output_dir, read_table
+from shoalgen.session import materialize, new_output_dir, read_table
 from shoalgen.sources import cohort_store as CS
 from shoalgen.sources import genome as G
 from shoalgen.sources import gvcf as GV
@@ -121,6 +122,19 @@ def validate_gvcf(raw: DataFrame, lengths: DataFrame) -> DataFrame:
     return probs.unionByName(dup)
 
 
+def mito_consensus(spark: SparkSession, data_dir: str,
+                   spec_path: str = "/cohort/intervals/mito.list") -> DataFrame:
+    """Each sample's sequence of the interval list's contigs, N where nothing was
+    sequenced; also written as FASTA."""
+    fasta = read_table(spark, data_dir, "fasta_lines")
+    contigs = SH.interval_lists(read_table(spark, data_dir, "interval_specs"), G.stored_lengths(fasta)).where(
+        (F.col("spec_path") == spec_path) & F.col("known"))
+    samples = SH.accepted_samples(read_table(spark, data_dir, "sample_sheet"))
+    seqs = materialize(CN.consensus_sequences(_records(spark, data_dir), samples, contigs, G.stored_tiles(fasta)), "consensus")
+    CN.fasta_records(seqs).write.text(new_output_dir(spark, "consensus-fasta"))
+    return seqs
+
+
 # --- cohort store -------------------------------------------------------------
 
 def _import(spark: SparkSession, data_dir: str, path: str, which: str) -> None:

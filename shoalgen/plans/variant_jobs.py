@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalgen.operators import annotate as AN
+from shoalgen.operators import concordance as CC
 from shoalgen.operators import stats as ST
 from shoalgen.operators import normalize as NZ
-from shoalgen.operators.pileup import calling_bases
-from shoalgen.session import read_table
+from shoalgen.operators.pileup import allele_pileup, calling_bases
+from shoalgen.session import materialize, new_output_dir, read_table
 from shoalgen.sources import alignments as A
 from shoalgen.sources import genome as G
+from shoalgen.sources import gvcf as GV
+from shoalgen.sources import sheets as SH
 from shoalgen.sources import vcf as V
+from shoalgen.sources import vcf_writer as VW
 
 KEY = ["file_path", "line_no"]
 
@@ -110,3 +114,26 @@ def rank_sum_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.groupBy("contig", "pos").agg(
         F.first("bq").alias("base_q_rank_sum"), F.first("mq").alias("mq_rank_sum"),
         F.first("rp").alias("read_pos_rank_sum"))
+
+
+def annotated_cohort_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every VCF line with the whole standard annotation group, recomputed; the
+    files are written again with it, compressed."""
+    lines, headers = read_table(spark, data_dir, "vcf_lines"), read_table(spark, data_dir, "vcf_headers")
+    records = GV.raw_mq_and_dp(GV.parse_gvcf(read_table(spark, data_dir, "gvcf_records"),
+                                             SH.accepted_samples(read_table(spark, data_dir, "sample_sheet"))))
+    found = AN.site_annotations(V.vcf_genotypes(lines, headers), records)
+    sites = lines.select(*KEY, F.col("chrom").alias("contig"), "pos", "ref", "alt")
+    annotated = materialize(sites.join(found, KEY, "left").select(
+        *sites.columns, "ac", "an", "af", "dp", "qd", "mq", "fs", "sor", "inbreeding", "excess_het", *AN.RANK_SUMS), "annotated-sites")
+    VW.write_annotated(VW.annotated_lines(lines, headers, annotated), new_output_dir(spark, "annotated-vcf"))
+    return annotated
+
+
+def sample_swap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each sample's reads fit the genotypes of every sample in its VCF.
+    Samples that fit only other names best are written to a table of suspects."""
+    pileup = allele_pileup(calling_bases(A.alignments(A.min_raw_mapq(read_table(spark, data_dir, "bam_records"), 20))))
+    agreement = materialize(CC.sample_agreement(pileup, _genotypes(spark, data_dir)), "sample-agreement")
+    CC.suspects(agreement).write.parquet(new_output_dir(spark, "suspect-samples"))
+    return agreement
