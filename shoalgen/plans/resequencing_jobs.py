@@ -1,6 +1,6 @@
 """Jobs over a deeper resequencing run (``reseq_bam_records`` and
-``reseq_fastq_records``), where indels matter: joint indel calls and genotypes
-at sites inside deletions."""
+``reseq_fastq_records``), where indels matter: gapped mapping of single and
+paired reads, joint indel calls, and genotypes at sites inside deletions."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalgen.operators import calling
+from shoalgen.operators import gapped as GP
 from shoalgen.operators import indels as IN
+from shoalgen.plans.mapping_jobs import saved_genome_index
 from shoalgen.session import materialize, new_output_dir, read_table
 from shoalgen.sources import alignments as A
 from shoalgen.sources import genome as G
+from shoalgen.sources import reads as R
 from shoalgen.sources import vcf_writer as VW
 
 SITE = ["contig", "pos"]
@@ -47,3 +50,21 @@ def pileup_indel_calling(spark: SparkSession, data_dir: str) -> DataFrame:
     gt = F.transform("gt", lambda a: F.when(a == 0, 0).otherwise(F.array_position("alleles", F.col("alts")[a - 1]) - 1).cast("int"))
     return lik.join(calls.select(*SITE, "sample", "gt", "alts", "qual"), [*SITE, "sample"]).select(
         *SITE, "sample", "alleles", "ad", "dp", "pl", "gq", gt.alias("gt"), "qual")
+
+
+def gapped_local_mapping(spark: SparkSession, data_dir: str, min_score: int = 25, min_len: int = 25) -> DataFrame:
+    """Each read's best local alignment, with insertions and deletions."""
+    lines = read_table(spark, data_dir, "fasta_lines")
+    reads = R.min_read_length(R.valid_reads(R.parse_fastq(read_table(spark, data_dir, "reseq_fastq_records"))), min_len)
+    mapped = GP.map_gapped(reads, saved_genome_index(spark, data_dir, GP.K), G.stored_tiles(lines), G.stored_lengths(lines), min_score)
+    return mapped.select("file_path", "record_no", "sample", "read_id", "mate", "contig", "pos", "strand", "cigar", "score")
+
+
+def paired_read_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped reads as alignment records that know their mates, also written in a
+    folder for each sample."""
+    mapped = materialize(gapped_local_mapping(spark, data_dir), "gapped-alignments")
+    records = materialize(GP.pair_alignments(mapped), "paired-alignments")
+    (records.withColumn("of_sample", F.col("sample")).repartitionByRange("sample", "contig", "start")
+     .sortWithinPartitions("sample", "contig", "start").write.partitionBy("of_sample").parquet(new_output_dir(spark, "sample-alignments")))
+    return records
