@@ -136,7 +136,7 @@ def test_haplotype_calling_recovers_planted_variants(spark):
     regions = HP.with_reference(RG.active_regions(act, lengths), tiles, lengths)
     pairs = HP.reads_in_regions(aln, regions.drop("ref_seq"))
     haps = HP.assemble(HP.region_kmers(pairs), regions)
-    calls = HP.genotype_regions(HP.score_reads(pairs, haps))
+    calls = HP.genotype_regions(HP.score_reads(pairs, haps), haps)
     found = HP.region_variants(calls, haps)
     got = {(r.pos, r.ref, r.alt, tuple(r.gt)) for r in normalize_variants(found, tiles, lengths).collect()}
     planted = spark.createDataFrame(
