@@ -13,6 +13,7 @@ from shoalgen.operators import mapping as M
 from shoalgen.operators import pileup
 from shoalgen.operators import regions as RG
 from shoalgen.operators.normalize import normalize_variants
+from shoalgen.session import materialize
 from shoalgen.sources import genome as G
 
 COMP = str.maketrans("ACGT", "TGCA")
@@ -133,11 +134,11 @@ def test_haplotype_calling_recovers_planted_variants(spark):
     ap = G.attach_reference_base(pileup.allele_pileup(pileup.calling_bases(aln)), tiles, out="_ref")
     act = ap.where(F.col("allele") != F.col("_ref")).groupBy("sample", "contig", "pos").agg(
         F.sum(F.col("n_fwd") + F.col("n_rev")).alias("n")).where("n >= 2")
-    regions = HP.with_reference(RG.active_regions(act, lengths), tiles, lengths)
+    regions = materialize(HP.with_reference(RG.active_regions(act, lengths), tiles, lengths), "active-regions")
     pairs = HP.reads_in_regions(aln, regions.drop("ref_seq"))
-    haps = HP.assemble(HP.region_kmers(pairs), regions)
+    haps = materialize(HP.assemble(HP.region_kmers(pairs), regions), "haplotypes")
     calls = HP.genotype_regions(HP.score_reads(pairs, haps), haps)
-    found = HP.region_variants(calls, haps)
+    found = materialize(HP.region_variants(calls, haps), "haplotype-calls")
     got = {(r.pos, r.ref, r.alt, tuple(r.gt)) for r in normalize_variants(found, tiles, lengths).collect()}
     planted = spark.createDataFrame(
         [("t", snp_pos, ref[snp_pos - 1], alt_base), ("t", del_pos, ref[del_pos - 1:del_pos + 2], ref[del_pos - 1])],
