@@ -130,7 +130,7 @@ def test_haplotype_calling_recovers_planted_variants(spark):
     aln = spark.createDataFrame(recs, "sample string, read_id string, flag int, contig string, start long, "
                                       "end long, mapq int, cigar string, seq string, qual string")
     lines = _fasta_lines(spark, {"t": ref})
-    tiles, lengths = G.genome_tiles(lines), G.contig_lengths(lines)
+    tiles, lengths = materialize(G.genome_tiles(lines), "tiles"), materialize(G.contig_lengths(lines), "lengths")
     ap = G.attach_reference_base(pileup.allele_pileup(pileup.calling_bases(aln)), tiles, out="_ref")
     act = ap.where(F.col("allele") != F.col("_ref")).groupBy("sample", "contig", "pos").agg(
         F.sum(F.col("n_fwd") + F.col("n_rev")).alias("n")).where("n >= 2")
