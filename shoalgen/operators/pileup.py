@@ -114,6 +114,28 @@ def genotype_likelihoods(qcounts: DataFrame, sites: DataFrame, ploidy: int = 2,
         F.least(F.lit(99), F.try_element_at(F.array_sort("pl"), F.lit(2))).alias("gq"))
 
 
+def _allele_costs(qcounts: DataFrame) -> DataFrame:
+    """What :func:`_confidence` needs of each covered cell, but for the genome's base."""
+    e = ERR.format(q="q")
+    # Per allele, the cost of its bases as a match, as a mismatch and under
+    # the het genotype (the same whichever allele is the reference), so the
+    # reference base is needed only once per cell, from the position grid.
+    per = qcounts.groupBy(*CELL, "allele").agg(
+        F.sum(F.expr(f"cnt * {base_cost('1D - ' + e)}")).alias("m"),
+        F.sum(F.expr(f"cnt * {base_cost(e + ' / 3D')}")).alias("x"),
+        F.sum(F.expr(f"cnt * {base_cost('(1D - ' + e + ' + ' + e + ' / 3D) / 2D')}")).alias("h"),
+        F.sum("cnt").alias("n"))
+    # At most one entry per observed allele (A, C, G, T) per cell.
+    return per.groupBy(*CELL).agg(F.collect_list(F.struct("allele", "m", "x")).alias("_a"),
+                                  F.sum("h").alias("c1"), F.sum("n").alias("dp"))
+
+
+def covered_confidence(qcounts: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The rows of :func:`reference_confidence` that have bases."""
+    d = attach_reference_base(_allele_costs(qcounts), tiles, out="b")
+    return _confidence(d.where(F.col("b") != "N"))
+
+
 def reference_confidence(qcounts: DataFrame, tiles: DataFrame, samples: DataFrame) -> DataFrame:
     """Hom-ref confidence per genome position and sample, zero depth included.
 
@@ -126,23 +148,14 @@ def reference_confidence(qcounts: DataFrame, tiles: DataFrame, samples: DataFram
     sample list is a small, size-checked dimension attached to every
     position and exploded (see :mod:`shoalgen.operators.dims`).
     """
-    e = ERR.format(q="q")
-    # Per allele, the cost of its bases as a match, as a mismatch and under
-    # the het genotype (the same whichever allele is the reference), so the
-    # reference base is needed only once per cell, from the position grid.
-    per = qcounts.groupBy(*CELL, "allele").agg(
-        F.sum(F.expr(f"cnt * {base_cost('1D - ' + e)}")).alias("m"),
-        F.sum(F.expr(f"cnt * {base_cost(e + ' / 3D')}")).alias("x"),
-        F.sum(F.expr(f"cnt * {base_cost('(1D - ' + e + ' + ' + e + ' / 3D) / 2D')}")).alias("h"),
-        F.sum("cnt").alias("n"))
-    # At most one entry per observed allele (A, C, G, T) per cell.
-    cov = per.groupBy(*CELL).agg(F.collect_list(F.struct("allele", "m", "x")).alias("_a"),
-                                 F.sum("h").alias("c1"), F.sum("n").alias("dp"))
     positions = tiles.select("contig", "start", F.posexplode(F.split("seq", "")).alias("i", "b"))
     positions = positions.where(F.col("b") != "N").select(
         "contig", (F.col("start") + F.col("i")).alias("pos"), "b")
     grid = positions.withColumn("sample", F.explode(value_list(samples, "sample")))
-    d = grid.join(cov, CELL, "left")
+    return _confidence(grid.join(_allele_costs(qcounts), CELL, "left"))
+
+
+def _confidence(d: DataFrame) -> DataFrame:
     d = d.withColumn("c0", F.expr("aggregate(_a, 0L, (s, a) -> s + if(a.allele = b, a.m, a.x))")).withColumn(
         "c2", F.expr("aggregate(_a, 0L, (s, a) -> s + if(a.allele = b, a.x, a.m))"))
     d = d.select(*CELL, F.coalesce("dp", F.lit(0)).cast("int").alias("dp"),

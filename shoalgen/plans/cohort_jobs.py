@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoalgen.operators import annotate as AN
 from shoalgen.operators import combine as CB
 from shoalgen.operators import consensus as CN
+from shoalgen.operators.calling import add_missing_samples
 from shoalgen.operators.joint import joint_genotype
 from shoalgen.operators.scan import blocked_lag
 from shoalgen.session import materialize, new_output_dir, read_table
@@ -178,7 +179,10 @@ def cohort_scan(spark: SparkSession, data_dir: str, which: str = "nuclear",
 # --- joint genotyping ---------------------------------------------------------
 
 def _joint(spark: SparkSession, path: str) -> DataFrame:
-    return joint_genotype(CS.scan_cohort(spark, path))
+    """Joint calls with every sample of the cohort at every site, null without data."""
+    calls = materialize(joint_genotype(CS.scan_cohort(spark, path)), "joint-calls")
+    sites = calls.select("contig", "pos", "ref", "alts", "qual").dropDuplicates(["contig", "pos"])
+    return add_missing_samples(calls, sites, CS.manifest(spark, path), ["contig", "pos"])
 
 
 def joint_genotyping(spark: SparkSession, data_dir: str, which: str = "nuclear") -> DataFrame:

@@ -17,7 +17,7 @@ from shoalgen.operators import pileup as P
 from shoalgen.operators import sorting as SO
 from shoalgen.operators import stats as ST
 from shoalgen.plans import pileup_calling as PC
-from shoalgen.session import read_table
+from shoalgen.session import materialize, read_table
 from shoalgen.sources import alignments as A
 from shoalgen.sources import genome as G
 
@@ -52,7 +52,7 @@ def multiallelic_calling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alleles, QUAL and genotypes of every SNP site of the listed files."""
     recs = A.records_of_lists(read_table(spark, data_dir, "bam_paths"),
                               read_table(spark, data_dir, "bam_records"))
-    return PC.multiallelic_calls(PC.pileup_likelihoods(recs, _lines(spark, data_dir)))
+    return PC.multiallelic_calls(PC.pileup_likelihoods(recs, _lines(spark, data_dir)), A.alignments(recs).select("sample"))
 
 
 def pileup_cohort_calling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +105,13 @@ def base_quality_filter(spark: SparkSession, data_dir: str, min_bq: int = 20) ->
 
 
 def unmapped_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record counts per sample of the mapped and unmapped parts."""
+    """Writes mapped and unmapped records to a table each; returns the records per
+    sample that each table holds."""
     aln = _aln(spark, data_dir)
-    return aln.groupBy("sample", (F.col("flag").bitwiseAND(A.FLAG_UNMAPPED) == 0).alias("mapped")).agg(
-        F.count(F.lit(1)).alias("n_records"))
+    unmapped = A.has_flag(A.FLAG_UNMAPPED)
+    parts = [materialize(aln.where(~unmapped), "mapped-alignments").select("sample", F.lit(True).alias("mapped")),
+             materialize(aln.where(unmapped), "unmapped-alignments").select("sample", F.lit(False).alias("mapped"))]
+    return parts[0].union(parts[1]).groupBy("sample", "mapped").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 # --- sources ----------------------------------------------------------------
@@ -124,8 +127,11 @@ def contig_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bam_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed alignment records."""
-    return A.valid_alignments(_aln(spark, data_dir))
+    """Writes typed alignment records as a table and returns it. Records whose bases
+    and qualities differ in length go to a table of rejects, with the reason."""
+    aln = _aln(spark, data_dir)
+    materialize(A.rejected_alignments(aln), "rejected-alignments")
+    return materialize(A.valid_alignments(aln), "alignments")
 
 
 def bam_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +142,13 @@ def bam_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- alignment statistics ------------------------------------------------------
 
-def duplicate_marking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winner of every PCR-copy group with the group's size."""
-    return ST.duplicate_groups(_aln(spark, data_dir)).drop("reverse")
+def duplicate_marking(spark: SparkSession, data_dir: str, remove: bool = True) -> DataFrame:
+    """Writes the alignments without PCR copies, or with copies flagged if ``remove``
+    is false; returns the winner of every group of copies with the group's size."""
+    aln = _aln(spark, data_dir)
+    groups = materialize(ST.duplicate_groups(aln), "duplicate-groups")
+    materialize(ST.mark_duplicates(aln, remove, groups), "deduplicated-alignments")
+    return groups.drop("reverse")
 
 
 def mapping_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,13 +56,13 @@ def min_raw_mapq(records: DataFrame, min_mapq: int) -> DataFrame:
 
 
 def valid_alignments(aln: DataFrame) -> DataFrame:
-    """Rows whose bases and qualities have equal length."""
-    return aln.where(F.length("seq") == F.length("qual"))
+    """Rows whose bases and qualities have equal length, or are both missing."""
+    return aln.where(F.length("seq").eqNullSafe(F.length("qual")))
 
 
 def rejected_alignments(aln: DataFrame) -> DataFrame:
     """Rows that cannot be used, with the reason."""
-    return aln.where(F.length("seq") != F.length("qual")).withColumn(
+    return aln.where(~F.length("seq").eqNullSafe(F.length("qual"))).withColumn(
         "reason", F.lit("seq_qual_length"))
 
 

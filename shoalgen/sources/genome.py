@@ -233,6 +233,14 @@ def attach_reference_base(df: DataFrame, tiles: DataFrame, contig: str = "contig
     return d.withColumn(out, F.when(base != "", base)).drop("_tile", "_tc", "_ts", "_tseq")
 
 
+def known_stretches(tiles: DataFrame) -> DataFrame:
+    """``contig, start, end`` of the runs of bases other than N in every tile."""
+    runs = F.expr("""transform(regexp_extract_all(seq, '(N+|[^N]+)', 1), (run, i) -> named_struct(
+        'run', run, 'at', aggregate(slice(regexp_extract_all(seq, '(N+|[^N]+)', 1), 1, i), start, (n, x) -> n + length(x))))""")
+    d = tiles.select("contig", "start", "seq").select("contig", F.inline(runs)).where(~F.col("run").startswith("N"))
+    return d.select("contig", F.col("at").alias("start"), (F.col("at") + F.length("run") - 1).alias("end"))
+
+
 def attach_reference_window(df: DataFrame, tiles: DataFrame, lengths: DataFrame,
                             contig: str, start: str, length: str, out: str,
                             tile: int = TILE) -> DataFrame:
