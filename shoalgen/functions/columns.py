@@ -97,6 +97,11 @@ def genotype_pairs(n_alleles: Column) -> Column:
                               lambda j: F.struct(j.alias("j"), k.alias("k")))))
 
 
+def items_from(items: Column, first: int) -> Column:
+    """The items of an array from number ``first`` (1 is the first) to its end."""
+    return F.slice(items, F.lit(first), F.greatest(F.size(items) - (first - 1), F.lit(0)))
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (blanks, tabs, line ends)."""
     return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")

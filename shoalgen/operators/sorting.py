@@ -32,7 +32,7 @@ def global_rank(df: DataFrame, order: list[Column | str], out: str = "rank",
     order column share a rank and the next rank skips, as in SQL ``RANK``."""
     group = group or []
     keys = [F.col(c) if isinstance(c, str) else c for c in [*group, *order]]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     d = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
     # The window is keyed by the partition id, so it keeps the range layout.
     w = Window.partitionBy("_pid", *group).orderBy(*order)

@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoalgen.functions.columns import items_from
 from shoalgen.operators.scan import running_scan
 
 TILE = 1000
@@ -205,9 +206,9 @@ def read_sequence_dictionary(spark: SparkSession, path: str) -> DataFrame:
     t = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("_o"))
     t = t.where(F.col("value").startswith("@SQ"))
     kv = F.map_from_entries(F.transform(
-        F.slice(F.split("value", "\t"), 2, 1000),
+        items_from(F.split("value", "\t"), 2),
         lambda s: F.struct(F.substring_index(s, ":", 1).alias("k"),
-                           F.substring(s, 4, 1 << 20).alias("v"))))
+                           F.substr(s, F.lit(4)).alias("v"))))
     t = t.select("_o", kv.alias("kv"))
     return t.select(
         F.col("kv")["SN"].alias("contig"),
