@@ -10,7 +10,9 @@ these links.
    are loosely linked. Crowded regions are thus told apart at greater depth.
 3. Each loose cluster meets in one task, with full sets, where every link is
    found exactly. A cluster too large for that meets in blocks of several of
-   the sorted orders instead.
+   the sorted orders first, which joins most of its copies.
+4. What is still apart in a large cluster is compared exactly: linked sets share
+   one of their rarest shingles, so a join on those finds every candidate.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ LOOSE = 0.70
 # Documents and shingles that meet in one task; orders that split larger clusters.
 MEETING_DOCUMENTS, MEETING_SHINGLES = 1_000, 4_000_000
 SPLIT_TREES = 4
+# One document in so many of a meeting's shows which shingles are common in a cluster.
+SAMPLED = 10
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, SKETCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -125,6 +129,62 @@ def _exact_links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
 
 
+def _rarest(table: pa.Table, percent: int) -> pa.Table:
+    """The rarest shingles of each member, of which linked sets share at least one.
+
+    Rows that are no members are a sample of the cluster. It only sets the order
+    of the shingles, which is the same in all parts of a cluster.
+    """
+    member = table.column("member").to_numpy(zero_copy_only=False)
+    sets = table.column("shingles").combine_chunks()
+    values, bounds = np.asarray(sets.values), np.asarray(sets.offsets)
+    sample = [values[bounds[i]:bounds[i + 1]] for i in np.flatnonzero(~member)]
+    common, counts = np.unique(np.concatenate([values[:0], *sample]), return_counts=True)
+    common, counts = np.append(common, np.int64(2**63 - 1)), np.append(counts, 0)
+    rows, places, shingles = [], [], []
+    for i in np.flatnonzero(member):
+        own = values[bounds[i]:bounds[i + 1]]
+        at = np.searchsorted(common, own)
+        order = np.lexsort((own, np.where(common[at] == own, counts[at], 0)))
+        first = own[order[:len(own) + 1 + (-percent * len(own)) // 100]]
+        rows.append(np.full(len(first), i))
+        places.append(np.arange(len(first)))
+        shingles.append(first)
+    rows, places, shingles = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (rows, places, shingles))
+    kept = table.select(["component", "id", "owner", "n"]).take(pa.array(rows))
+    return kept.append_column("place", pa.array(places)).append_column("shingle", pa.array(shingles))
+
+
+def _links_across(sets: DataFrame, percent: int) -> DataFrame:
+    """Every link (a, b) between documents of one cluster (``component``) whose
+    ``owner`` differs. ``sets`` has also id, n, shingles, and parts, the number
+    of tasks that the cluster needs."""
+    own = F.array(F.struct(F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(True).alias("member")))
+    everywhere = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(p.alias("part"), F.lit(False).alias("member")))
+    sampled = F.pmod(F.xxhash64(F.lit(1), "id"), SAMPLED * F.col("parts")) == 0
+    rows = sets.select("component", "id", "owner", "n", "shingles", F.inline(F.when(sampled, F.concat(own, everywhere)).otherwise(own)))
+    rare = materialize(rows.groupBy("component", "part").applyInArrow(
+        lambda table: _rarest(table, percent), "component long, id long, owner long, n long, place long, shingle long"), "rare-shingles")
+
+    # a shingle that many share is dealt over several tasks
+    key = ["component", "shingle"]
+    shared = rare.groupBy(*key).agg(F.min("owner").alias("low"), F.max("owner").alias("high"), F.ceil(F.count("*") / MEETING_DOCUMENTS).alias("salts"))
+    rare = rare.join(shared.where("low < high").select(*key, "salts"), key)
+    # with x the smaller set, both hold at least 2p / (100 + p) of x
+    x = rare.where((F.col("n") - F.col("place")) * (100 + percent) >= 2 * percent * F.col("n")).select(
+        *key, F.pmod(F.xxhash64("id"), "salts").alias("salt"), *[F.col(c).alias(f"x_{c}") for c in ("id", "owner", "n", "place")])
+    y = rare.select(*key, F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), "id", "owner", "n", "place")
+    # what follows the first common shingle bounds what two sets can share
+    enough = F.least(F.col("n") - F.col("place"), F.col("x_n") - F.col("x_place")) * (100 + percent) >= percent * (F.col("n") + F.col("x_n"))
+    pairs = x.join(y, [*key, "salt"]).where((F.col("owner") != F.col("x_owner")) & (F.col("x_n") <= F.col("n")) & enough).select(
+        F.col("x_id").alias("a"), F.col("id").alias("b")).distinct()
+
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    linked = 100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(linked).select("a", "b")
+
+
 def group_near_copies(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest doc_id of its group) and ``kept`` (whether that
@@ -149,10 +209,10 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
     clusters = components(forest.select(F.col("id").alias("a"), F.explode("near").alias("b")))
 
     clusters = materialize(clusters.join(classes.select("id", "n"), "id"), "clusters")
-    sizes = clusters.groupBy("component").agg((F.greatest(F.count("*") / MEETING_DOCUMENTS, F.sum("n") / MEETING_SHINGLES) > 1).alias("large"))
-    clusters = clusters.join(sizes, "component").select("id", "component", "large")
-    small = clusters.where("NOT large").select("id", F.xxhash64(F.lit(-1), "component").alias("meeting"))
-    large = (clusters.where("large").join(forest.where(F.col("tree") < SPLIT_TREES), "id")
+    sizes = clusters.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / MEETING_DOCUMENTS, F.sum("n") / MEETING_SHINGLES)).alias("parts"))
+    clusters = clusters.join(sizes, "component").select("id", "component", "n", "parts")
+    small = clusters.where("parts = 1").select("id", F.xxhash64(F.lit(-1), "component").alias("meeting"))
+    large = (clusters.where("parts > 1").join(forest.where(F.col("tree") < SPLIT_TREES), "id")
              .select("id", F.xxhash64("tree", "part", "block", "component").alias("meeting")))
     meetings = small.union(large).groupBy("id").agg(F.collect_list("meeting").alias("meetings"))
 
@@ -160,12 +220,23 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
         return [pa.array([own.view(np.int64) for own in shingle_sets(batch.column("text"))], pa.list_(pa.int64()))]
 
     # one of the rows that may repeat a representative's id and text stands for all
-    members = texts.join(meetings, texts["doc_id"] == meetings["id"]).select("id", "meetings", "text")
-    members = extend(members, [T.StructField("shingles", T.ArrayType(T.LongType()))], sets, ["text"], ["id", "meetings"])
+    def with_sets(chosen: DataFrame) -> DataFrame:
+        members = texts.join(chosen, texts["doc_id"] == chosen["id"]).select(*chosen.columns, "text")
+        return extend(members, [T.StructField("shingles", T.ArrayType(T.LongType()))], sets, ["text"], chosen.columns)
+
+    members = with_sets(meetings)
     met = members.select("id", "shingles", F.explode("meetings").alias("meeting"))
     links = met.groupBy("meeting").applyInArrow(lambda table: _exact_links(table, percent), "a long, b long")
     groups = components(links)
 
+    owned = clusters.where("parts > 1").join(groups.select("id", F.col("component").alias("owner")), "id", "left").withColumn(
+        "owner", F.coalesce("owner", "id"))
+    apart = owned.groupBy("component").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high")
+    apart = materialize(owned.join(apart.select("component"), "component"), "apart")
+    if not apart.isEmpty():
+        across = _links_across(materialize(with_sets(apart).withColumn("n", F.size("shingles").cast("long")), "apart-sets"), percent)
+        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(across))
+
     placed = known.join(classes.select("digest", "id"), "digest", "left").join(groups, "id", "left")
     linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     component = F.when(linked, F.coalesce("component", "id")).otherwise(F.col("doc_id"))

@@ -208,6 +208,21 @@ def test_near_copies_equal_all_pairs(spark, docs, rows, none):
     assert sorted((r["component_id"] or 0, r["kept"]) for r in lost.collect()) == [(0, True), (0, True), (1, True)]
 
 
+def test_near_copies_in_a_large_cluster(spark):
+    """Made-up documents from one template, similar at 0.70; every tenth has a copy similar at 0.88."""
+    template = prose(-1, 164)
+    word = lambda i, k: f"w{i}x{k}"
+    texts, expected = {}, {}
+    for i in range(4000):
+        texts[i] = " ".join([template, *[word(i, k) for k in range(35)]])
+        expected[i] = i
+        if i % 10 == 0:
+            texts[10_000 + i] = " ".join([template, *[word(i if k < 22 else 10_000 + i, k) for k in range(35)]])
+            expected[10_000 + i] = i
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert by_id(group_near_copies(docs), "component_id") == expected
+
+
 def benchmark_hits(rows, items):
     def cut(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
