@@ -4,7 +4,8 @@ Patterns and checksums find the plain cases. Those seed a search by context:
 the words before known entities are patterns, patterns that almost always lead
 to one kind of entity are trusted, and what stands after a trusted pattern is
 taken too, although it has not the plain form. Patterns and instances are
-scored in turn over the whole corpus, as a graph in Spark.
+scored in turn over the whole corpus, as a graph in Spark, and what trusted
+patterns find serves as seeds again, until no further pattern is trusted.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # What may be an identifier in another form: a number of six digits or more, or a name at a host.
 CANDIDATE = re.compile(r"(?<![0-9])[0-9](?:[ ().-]{0,2}[0-9]){5,}|(?<![^\s<(\[\"'])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+")
-CONTEXT = re.compile(r"(\S{1,30})\s{1,3}(\S{1,30})\s{0,3}$")
+CONTEXT = re.compile(r"(?:(\S{1,30})\s{1,3}|^\s*)(\S{1,30})\s{0,3}$")
 CONTEXT_CHARS = 70
 
 MIN_INSTANCES = 5
@@ -83,9 +84,9 @@ def plain_spans(text: str | None) -> list[tuple[int, int, int]]:
 
 
 def _pattern(text: str, start: int) -> str | None:
-    """The two words before a place, lower-cased, digits as 0."""
-    before = CONTEXT.search(text[max(0, start - CONTEXT_CHARS):start])
-    return re.sub("[0-9]", "0", " ".join(before.groups()).lower()) if before else None
+    """The two words before a place, or the only one there is, lower-cased, digits as 0."""
+    before = CONTEXT.search(text, max(0, start - CONTEXT_CHARS), start)
+    return re.sub("[0-9]", "0", " ".join(filter(None, before.groups())).lower()) if before else None
 
 
 def _scan(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -106,29 +107,42 @@ def _scan(batch: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array(base, pa.list_(span)), pa.array(found, pa.list_(full))]
 
 
+def _scored(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """Patterns (pattern, kind) that ``known`` instances (instance, kind) make trusted."""
+    known = known.withColumn("belief", F.lit(1.0))
+    belief = known
+    for _ in range(ROUNDS):
+        scores = (edges.join(belief, "instance").groupBy("pattern", "kind", "n").agg(F.sum("belief").alias("sum"))
+                  .select("pattern", "kind", (F.col("sum") / F.col("n")).alias("score")))
+        guessed = (edges.where("seed IS NULL").join(scores.where(F.col("score") >= 0.5), "pattern")
+                   .groupBy("instance", "kind").agg(F.max("score").alias("belief")))
+        belief = known.unionByName(guessed.join(known, "instance", "left_anti"))
+    return scores.where(F.col("score") >= MIN_CONFIDENCE).select("pattern", "kind")
+
+
 def trusted_patterns(found: DataFrame) -> DataFrame:
     """Patterns (pattern, kind) that lead to one kind of entity.
 
     ``found`` has an edge (pattern, instance, kind) for each occurrence, kind
     null where the plain forms say nothing. An instance is believed to be of a
     kind as far as its best pattern is; a pattern as far as its distinct
-    instances are, on average. Plain entities stay fully believed. Copies of a
-    text add nothing, as only distinct instances count.
+    instances are, on average. Plain entities stay fully believed, and so does
+    what follows a trusted pattern, which can make further patterns trusted.
+    Copies of a text add nothing, as only distinct instances count.
     """
     edges = found.groupBy("pattern", "instance").agg(F.max("kind").alias("seed"))
     # patterns without enough instances can never be trusted
-    wide = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.count("seed").alias("seeds")).where(
-        (F.col("n") >= MIN_INSTANCES) & (F.col("seeds") > 0)).select("pattern", "n")
+    wide = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_INSTANCES)
     edges = materialize(edges.join(wide, "pattern"), "pattern-edges")
-    known = edges.where("seed IS NOT NULL").select("instance", F.col("seed").alias("kind"), F.lit(1.0).alias("belief")).distinct()
-    belief = known
-    for _ in range(ROUNDS):
-        scores = (edges.join(belief, "instance").groupBy("pattern", "kind", "n").agg(F.sum("belief").alias("sum"))
-                  .select("pattern", "kind", (F.col("sum") / F.col("n")).alias("score")))
-        guessed = (edges.where("seed IS NULL").join(scores.where(F.col("score") >= 0.5), "pattern")
-                   .groupBy("instance", "kind").agg(F.max("score").alias("belief")))
-        belief = known.unionByName(guessed.join(known, "instance", "left_anti"))
-    return scores.where(F.col("score") >= MIN_CONFIDENCE).select("pattern", "kind")
+    known = edges.where("seed IS NOT NULL").select("instance", F.col("seed").alias("kind")).distinct()
+    trusted = materialize(_scored(edges, known), "trusted-patterns")
+    while True:
+        followers = edges.where("seed IS NULL").join(trusted, "pattern").select("instance", "kind").distinct()
+        more = materialize(followers.join(known, "instance", "left_anti"), "believed-instances")
+        if more.isEmpty():
+            return trusted
+        known = known.union(more)
+        trusted = materialize(trusted.union(_scored(edges, known)).distinct(), "trusted-patterns")
 
 
 def find_private_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:

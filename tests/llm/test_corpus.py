@@ -293,6 +293,18 @@ def test_contexts_add_private_data(spark, docs, none):
     assert find_private_data(docs).count() == docs.count() and find_private_data(none).count() == 0
 
 
+def test_found_private_data_leads_to_more(spark):
+    """Made-up numbers: plain ones follow only the first context, and each later one shares nine of ten numbers with the one before."""
+    number = lambda k: f"555 {k:03} 7777"
+    texts = [f"Phone: +1 555 {k:03} 7777" for k in range(200)]
+    texts += [f"Phone: {number(k)}" for k in range(10)]
+    for step, context in enumerate(["please call", "or dial", "fax to", "then ring", "last try"], 1):
+        texts += [f"So {context} {number(k)} now" for k in range(step, step + 10)]
+    texts += [f"Order number {number(k)}" for k in range(500, 520)]
+    spans = by_id(find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "spans")
+    assert {k for k, found in spans.items() if not found} == {k for k, text in enumerate(texts) if text.startswith("Order")}
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs, none):
     labelled = spark.read.parquet(f"{sf001}/documents.parquet")
     part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
