@@ -13,6 +13,7 @@ from shoalgen.operators import mapping as M
 from shoalgen.operators import pileup
 from shoalgen.operators import regions as RG
 from shoalgen.operators.normalize import normalize_variants
+from shoalgen.plans import mapping_jobs
 from shoalgen.session import materialize
 from shoalgen.sources import genome as G
 
@@ -81,6 +82,28 @@ def test_reads_map_back_to_their_loci(spark):
         assert right >= 0.95 * len(truth), (ext.__name__, right)
 
 
+def test_short_reads_with_a_mismatch_anywhere_are_placed(spark, tmp_path):
+    rng = random.Random(5)
+    genome = _genome(rng, {"c1": 3000})
+    truth, reads = {}, []
+    for n in range(25, 38):
+        for j in range(-1, n):            # -1: no mismatch
+            p = rng.randint(1, 3000 - n + 1)
+            s = genome["c1"][p - 1:p - 1 + n]
+            if j >= 0:
+                s = s[:j] + "ACGT"[("ACGT".index(s[j]) + 1) % 4] + s[j + 1:]
+            strand = rng.choice("+-")
+            truth[f"r{n}x{j}"] = ("c1", p, strand)
+            s = s if strand == "+" else s.translate(COMP)[::-1]
+            reads.append(("S1.fastq", len(reads), f"@r{n}x{j}", s, "+", "I" * n))
+    _fasta_lines(spark, genome).write.parquet(f"{tmp_path}/fasta_lines.parquet")
+    spark.createDataFrame(reads, "file_path string, record_no long, name_line string, seq_line string, plus_line string, "
+                                 "qual_line string").write.parquet(f"{tmp_path}/fastq_records.parquet")
+    placed = {r.read_id: r.contig and (r.contig, r.pos - _lead_clip(r.cigar), r.strand)
+              for r in mapping_jobs.read_mapping_local(spark, str(tmp_path)).collect()}
+    assert placed == truth
+
+
 def test_seed_index_windows(spark):
     genome = {"c": "ACGTNACGTACGTTT"}
     tiles = G.genome_tiles(_fasta_lines(spark, genome), tile=4)
