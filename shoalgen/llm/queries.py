@@ -17,11 +17,14 @@ from shoalgen.llm.piece_counts import PieceVocabulary, count_pieces
 from shoalgen.llm.private_data import KINDS, find_private_data
 from shoalgen.llm.quality import ledger, passes
 from shoalgen.llm.repeats import remove_repeats
+from shoalgen.llm.rule_ensemble import fit_rules, score_quality, text_statistics
 from shoalgen.llm.sharding import assign_shards
-from shoalgen.session import read_table
+from shoalgen.llm.vector_codes import encode_vectors, fit_codebooks
+from shoalgen.session import materialize, read_table
 
 SHARDS = 40
 HELD_OUT_PART = 5
+LEAST_QUALITY = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -104,10 +107,35 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
                         _span_list(F.col("spans")).alias("spans"))
 
 
+def _held_out() -> Column:
+    """The fifth of the documents that models never learn from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(HELD_OUT_PART)) == 0, F.lit(True))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents")
-    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(HELD_OUT_PART)) == 0, F.lit(True))
-    model = fit_languages(docs.where(~held_out))
+    model = fit_languages(docs.where(~_held_out()))
     return identify_languages(docs.select("doc_id", "text"), model, keep=["doc_id"]).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as sixteen bytes, with what the codes lose in all and by label."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    coded = encode_vectors(vectors, codebooks, keep=["vec_id", "label"])
+    by_label = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("code_error").alias("label_error"))
+    code = F.lower(F.concat_ws("", F.transform("code", lambda number: F.lpad(F.hex(number), 2, "0"))))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", code.alias("code"), F.col("code_error").alias("error"), "label_error",
+        F.lit(codebooks.digest() if codebooks else None).alias("codebooks_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document's text is, learned from four fifths of the labelled ones."""
+    measured = materialize(text_statistics(read_table(spark, folder, "documents"), keep=["doc_id"]), "text-statistics")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    ensemble = fit_rules(measured.where(~_held_out()).join(labels, "doc_id"))
+    return score_quality(measured, ensemble).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
