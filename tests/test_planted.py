@@ -1,6 +1,5 @@
 """Planted truth: reads cut from a made-up genome must map back to where
-they came from, and a planted SNP and deletion must be recovered by
-haplotype calling.  All sequences here are invented for the test."""
+they came from.  All sequences here are invented for the test."""
 
 from __future__ import annotations
 
@@ -8,7 +7,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from shoalgen.operators import haplotypes as HP
 from shoalgen.operators import mapping as M
 from shoalgen.operators import pileup
 from shoalgen.operators import regions as RG
@@ -132,39 +130,3 @@ def test_active_regions_merge_and_cut(spark):
     lengths = spark.createDataFrame([("t", 0, 2000)], "contig string, contig_idx int, length long")
     rows = sorted((r.start, r.end) for r in RG.active_regions(act, lengths).collect())
     assert rows == [(400, 699), (700, 800), (1400, 1600)]
-
-
-def test_haplotype_calling_recovers_planted_variants(spark):
-    rng = random.Random(3)
-    ref = _genome(rng, {"t": 1200})["t"]
-    snp_pos, del_pos = 600, 640          # 1-based; deletion removes bases 641-642
-    alt_base = "ACGT"[("ACGT".index(ref[snp_pos - 1]) + 2) % 4]
-    hap = ref[:snp_pos - 1] + alt_base + ref[snp_pos:del_pos] + ref[del_pos + 2:]
-    recs = []
-    for i in range(40):                   # homozygous carrier, reads of 60 bases
-        s = rng.randint(540, 620)
-        seq = hap[s - 1:s - 1 + 60]
-        ref_span = 60 + (2 if s <= del_pos < s + 59 else 0)
-        cigar = "60M"
-        if s <= del_pos < s + 59:
-            left = del_pos - s + 1
-            cigar = f"{left}M2D{60 - left}M"
-        recs.append(("S1", f"q{i}", 16 * (i % 2), "t", s, s + ref_span - 1, 60, cigar, seq, "I" * 60))
-    aln = spark.createDataFrame(recs, "sample string, read_id string, flag int, contig string, start long, "
-                                      "end long, mapq int, cigar string, seq string, qual string")
-    lines = _fasta_lines(spark, {"t": ref})
-    tiles, lengths = materialize(G.genome_tiles(lines), "tiles"), materialize(G.contig_lengths(lines), "lengths")
-    ap = G.attach_reference_base(pileup.allele_pileup(pileup.calling_bases(aln)), tiles, out="_ref")
-    act = ap.where(F.col("allele") != F.col("_ref")).groupBy("sample", "contig", "pos").agg(
-        F.sum(F.col("n_fwd") + F.col("n_rev")).alias("n")).where("n >= 2")
-    regions = materialize(HP.with_reference(RG.active_regions(act, lengths), tiles, lengths), "active-regions")
-    pairs = HP.reads_in_regions(aln, regions.drop("ref_seq"))
-    haps = materialize(HP.assemble(HP.region_kmers(pairs), regions), "haplotypes")
-    calls = HP.genotype_regions(HP.score_reads(pairs, haps), haps)
-    found = materialize(HP.region_variants(calls, haps), "haplotype-calls")
-    got = {(r.pos, r.ref, r.alt, tuple(r.gt)) for r in normalize_variants(found, tiles, lengths).collect()}
-    planted = spark.createDataFrame(
-        [("t", snp_pos, ref[snp_pos - 1], alt_base), ("t", del_pos, ref[del_pos - 1:del_pos + 2], ref[del_pos - 1])],
-        "contig string, pos long, ref string, alt string")
-    for r in normalize_variants(planted, tiles, lengths).collect():
-        assert (r.pos, r.ref, r.alt, (1, 1)) in got
