@@ -3,14 +3,16 @@ they came from.  All sequences here are invented for the test."""
 
 from __future__ import annotations
 
+import functools
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from shoalgen.operators import mapping as M
-from shoalgen.operators import pileup
+from shoalgen.operators import placements as PL
 from shoalgen.operators import regions as RG
-from shoalgen.operators.normalize import normalize_variants
+from shoalgen.operators import whole_reads as WR
 from shoalgen.plans import mapping_jobs
 from shoalgen.session import materialize
 from shoalgen.sources import genome as G
@@ -69,15 +71,57 @@ def test_reads_map_back_to_their_loci(spark):
         truth[f"r{i}"] = (c, p, strand)
         reads.append(("S1", f"r{i}", 0, s, "I" * n))
     rd = spark.createDataFrame(reads, "sample string, read_id string, mate int, seq string, qual string")
-    idx = M.seed_index(tiles, k=15)
-    cands = M.seed_reads(rd, idx, k=15)
-    for ext in (M.extend_local, M.extend_end_to_end):
-        hits = ext(rd, cands, tiles, lengths)
-        prim = M.pick_primary(hits, lengths).where("is_primary").collect()
-        # A soft clip moves the reported start; the read's own start is pos minus the clip.
-        placed = {r.read_id: (r.contig, r.pos - _lead_clip(r.cigar), r.strand) for r in prim}
-        right = sum(1 for k, v in truth.items() if placed.get(k) == v)
-        assert right >= 0.95 * len(truth), (ext.__name__, right)
+    index = functools.cache(lambda k: materialize(M.seed_index(tiles, k), "index"))
+    found = PL.local_places(rd.select("seq"), index, tiles, lengths)
+    prim = M.pick_primary(rd.join(found, "seq"), lengths).where("is_primary").collect()
+    # A soft clip moves the reported start; the read's own start is pos minus the clip.
+    placed = {r.read_id: (r.contig, r.pos - _lead_clip(r.cigar), r.strand) for r in prim}
+    whole = {r.read_id: (r.contig, r.pos, r.strand) for r in WR.map_whole_reads(rd, index, tiles, lengths).collect()}
+    for got in (placed, whole):
+        assert sum(1 for k, v in truth.items() if got.get(k) == v) >= 0.97 * len(truth)
+
+
+def _edits(read: str, text: str) -> int:
+    """The fewest edits between a read and any stretch of a text."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(read, 1):
+        above, row[0] = row[:], i
+        for j, b in enumerate(text, 1):
+            row[j] = min(above[j - 1] + (a != b or a == "N"), above[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_whole_reads_equal_a_search_of_the_genome(spark):
+    """Reads of all lengths with up to the allowed edits, in a genome that repeats itself, and reads from elsewhere."""
+    rng = random.Random(17)
+    unit = "".join(rng.choice("ACGT") for _ in range(150))
+    genome = {"c1": unit + "ACGTTGCA" * 12 + unit[:70] + "T" + unit[71:] + unit, "c2": "".join(rng.choice("ACGT") for _ in range(300))}
+    lines = _fasta_lines(spark, genome)
+    tiles, lengths = materialize(G.genome_tiles(lines), "tiles"), materialize(G.contig_lengths(lines), "lengths")
+    reads = ["", "ACGT", "N" * 40, "ACGTTGCA" * 5, genome["c1"][:30], genome["c2"][-30:], "G" + genome["c2"][:40]]
+    for _ in range(150):
+        text, n = genome[rng.choice(["c1", "c2"])], rng.randint(24, 110)
+        p = rng.randint(0, len(text) - n)
+        s = list(text[p:p + n])
+        for _ in range(rng.randint(0, 5)):
+            j = rng.randrange(len(s))
+            s[j] = rng.choice(["", "A", "C", "G", "T", "N", s[j] + rng.choice("ACGT")])
+        s = "".join(s)
+        reads.append(s if rng.random() < 0.5 else s.translate(COMP)[::-1])
+    rd = spark.createDataFrame(list(enumerate(reads)), "n int, seq string")
+    index = functools.cache(lambda k: materialize(M.seed_index(tiles, k), "index"))
+    for row in WR.map_whole_reads(rd, index, tiles, lengths).collect():
+        allowed = min(4, max(1, len(row.seq) // 15 - 1))
+        best = min(_edits(s, text) for s in (row.seq, row.seq.translate(COMP)[::-1]) for text in genome.values())
+        assert row.edits == (best if best <= allowed and len(row.seq) >= WR.SHORTEST else None), row
+        if row.cigar:
+            read = row.seq if row.strand == "+" else row.seq.translate(COMP)[::-1]
+            i, j, edits = 0, row.pos - 1, 0
+            for size, op in re.findall(r"(\d+)(\w)", row.cigar):
+                for _ in range(int(size)):
+                    edits += op != "M" or read[i] != genome[row.contig][j]
+                    i, j = i + (op != "D"), j + (op != "I")
+            assert i == len(read) and edits == row.edits
 
 
 def test_short_reads_with_a_mismatch_anywhere_are_placed(spark, tmp_path):
