@@ -32,6 +32,13 @@ def base_cost(p: str) -> str:
     return f"cast(floor(-10000D * log10({p}) + 0.5D) as bigint)"
 
 
+def fit_costs() -> dict[str, F.Column]:
+    """The costs of a base of error rate ``q`` under a genotype that has it twice, once or not at all."""
+    e = ERR.format(q="q")
+    chances = {"match": f"1D - {e}", "half": f"(1D - {e} + {e} / 3D) / 2D", "miss": f"{e} / 3D"}
+    return {name: F.expr(base_cost(chance)) for name, chance in chances.items()}
+
+
 def calling_bases(aln: DataFrame, min_mapq: int = 20, min_bq: int = 20,
                   keep: list[str] | None = None) -> DataFrame:
     """Bases used for calling: usable reads with mapq >= ``min_mapq`` and
@@ -86,25 +93,13 @@ def genotype_likelihoods(qcounts: DataFrame, sites: DataFrame, ploidy: int = 2,
     n = F.size("alleles")
     genos = genotype_pairs(n) if ploidy == 2 else F.transform(
         F.sequence(F.lit(0), n - 1), lambda k: F.struct(k.alias("j"), k.alias("k")))
-    e = ERR.format(q="q")
-
-    def p(a: str) -> str:
-        return f"if(allele = element_at(alleles, {a} + 1), 1D - {e}, {e} / 3D)"
-
-    cost = F.expr(f"transform(_g, g -> cnt * {base_cost('(' + p('g.j') + ' + ' + p('g.k') + ') / 2D')})")
-    ad = F.transform(F.sequence(F.lit(0), n - 1),
-                     lambda i: F.when(F.element_at("alleles", i + 1) == F.col("allele"),
-                                      F.col("cnt")).otherwise(F.lit(0)))
-    d = d.withColumn("_g", genos).select(*CELL, "alleles", cost.alias("_c"), ad.alias("_a"))
     # One group per (site, sample) holds one entry per distinct (allele, q):
-    # at most a few hundred, whatever the depth.
-    g = d.groupBy(*CELL).agg(F.first("alleles").alias("alleles"),
-                              F.collect_list(F.struct("_c", "_a")).alias("_parts"))
-    g = g.select(*CELL, "alleles", F.expr(
-        "aggregate(_parts, transform(_parts[0]._c, x -> 0L), "
-        "(acc, p) -> zip_with(acc, p._c, (x, y) -> x + y))").alias("_cost"),
-        F.expr("aggregate(_parts, transform(_parts[0]._a, x -> 0L), "
-               "(acc, p) -> zip_with(acc, p._a, (x, y) -> x + y))").alias("_ad"))
+    # at most a few hundred, whatever the depth. An entry fits a genotype in one of three ways.
+    d = d.select(*CELL, "alleles", F.struct("allele", "cnt", *[(F.col("cnt") * c).alias(name) for name, c in fit_costs().items()]).alias("_o"))
+    g = d.groupBy(*CELL).agg(F.first("alleles").alias("alleles"), F.collect_list("_o").alias("_o")).withColumn("_g", genos)
+    g = g.select(*CELL, "alleles", F.expr("""transform(_g, g -> aggregate(_o, 0L, (c, o) -> c +
+            if(o.allele = alleles[g.j], if(o.allele = alleles[g.k], o.match, o.half), if(o.allele = alleles[g.k], o.half, o.miss))))""").alias("_cost"),
+        F.expr("transform(alleles, a -> aggregate(_o, 0L, (n, o) -> n + if(o.allele = a, o.cnt, 0L)))").alias("_ad"))
     pl = F.expr("transform(_cost, c -> cast((c - array_min(_cost) + 500) div 1000 as int))")
     g = g.select(*CELL, "alleles", pl.alias("pl"),
                  F.transform("_ad", lambda x: x.cast("int")).alias("ad"))
@@ -116,14 +111,13 @@ def genotype_likelihoods(qcounts: DataFrame, sites: DataFrame, ploidy: int = 2,
 
 def _allele_costs(qcounts: DataFrame) -> DataFrame:
     """What :func:`_confidence` needs of each covered cell, but for the genome's base."""
-    e = ERR.format(q="q")
+    fit = fit_costs()
     # Per allele, the cost of its bases as a match, as a mismatch and under
     # the het genotype (the same whichever allele is the reference), so the
     # reference base is needed only once per cell, from the position grid.
     per = qcounts.groupBy(*CELL, "allele").agg(
-        F.sum(F.expr(f"cnt * {base_cost('1D - ' + e)}")).alias("m"),
-        F.sum(F.expr(f"cnt * {base_cost(e + ' / 3D')}")).alias("x"),
-        F.sum(F.expr(f"cnt * {base_cost('(1D - ' + e + ' + ' + e + ' / 3D) / 2D')}")).alias("h"),
+        F.sum(F.col("cnt") * fit["match"]).alias("m"), F.sum(F.col("cnt") * fit["miss"]).alias("x"),
+        F.sum(F.col("cnt") * fit["half"]).alias("h"),
         F.sum("cnt").alias("n"))
     # At most one entry per observed allele (A, C, G, T) per cell.
     return per.groupBy(*CELL).agg(F.collect_list(F.struct("allele", "m", "x")).alias("_a"),

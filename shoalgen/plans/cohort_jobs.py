@@ -27,7 +27,7 @@ COHORT_COLS = ["sample", "contig", "start", "end", "alleles", "gt", "pl", "dp",
 
 def _records(spark: SparkSession, data_dir: str, sheets: str | None = None) -> DataFrame:
     samples = SH.accepted_samples(read_table(spark, data_dir, "sample_sheet"), sheets)
-    return GV.raw_mq_and_dp(GV.parse_gvcf(read_table(spark, data_dir, "gvcf_records"), samples))
+    return GV.raw_annotations(GV.parse_gvcf(read_table(spark, data_dir, "gvcf_records"), samples))
 
 
 def _intervals(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
@@ -87,11 +87,15 @@ def top_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gvcf_block_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unsorted, overlapping, malformed or duplicated gVCF lines."""
+    """Unsorted, overlapping, malformed or duplicated gVCF lines. The files that hold
+    any are written as a table of quarantined files, which an import can leave out."""
     samples = SH.accepted_samples(read_table(spark, data_dir, "sample_sheet"))
     raw = read_table(spark, data_dir, "gvcf_records").join(
         samples.select(F.col("path").alias("file_path")).distinct(), "file_path", "left_semi")
-    return validate_gvcf(raw, G.stored_lengths(read_table(spark, data_dir, "fasta_lines")))
+    problems = materialize(validate_gvcf(raw, G.stored_lengths(read_table(spark, data_dir, "fasta_lines"))), "gvcf-problems")
+    problems.groupBy("file_path").agg(F.array_sort(F.collect_set("problem")).alias("problems")).write.parquet(
+        new_output_dir(spark, "quarantined-files"))
+    return problems
 
 
 def validate_gvcf(raw: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -138,23 +142,34 @@ def mito_consensus(spark: SparkSession, data_dir: str,
 
 # --- cohort store -------------------------------------------------------------
 
-def _import(spark: SparkSession, data_dir: str, path: str, which: str) -> None:
+def _import(spark: SparkSession, data_dir: str, path: str, which: str, without: DataFrame | None = None) -> None:
+    """Import the accepted samples of the import sheets. What was turned away is
+    written beside the cohort: ``rejected-lines`` and ``unknown-contigs``."""
+    sheets = read_table(spark, data_dir, "sample_sheet").where(F.col("sheet_path").rlike(IMPORT_SHEETS))
     iv = _intervals(spark, data_dir, which)
-    rows = CB.restrict_to_intervals(_records(spark, data_dir, IMPORT_SHEETS), iv.where("known"))
-    CS.import_cohort(spark, rows, path, iv.where("known").select("contig", "start", "end"))
+    samples, records = SH.accepted_samples(sheets), _records(spark, data_dir, IMPORT_SHEETS)
+    if without is not None:
+        samples = samples.join(without.select(F.col("file_path").alias("path")).distinct(), "path", "left_anti")
+        records = records.join(samples.select("sample").distinct(), "sample", "left_semi")
+    rows = CB.restrict_to_intervals(records, iv.where("known"))
+    CS.import_cohort(spark, rows, path, iv.where("known").select("contig", "start", "end"), samples)
+    SH.sample_map_lines(sheets).where("not accepted").write.parquet(f"{path}/rejected-lines")
+    iv.where("not known").select("spec_path", "contig").write.parquet(f"{path}/unknown-contigs")
 
 
 def _update(spark: SparkSession, data_dir: str, path: str) -> None:
     rows = CB.restrict_to_intervals(_records(spark, data_dir, UPDATE_SHEETS),
                                     CS.stored_intervals(spark, path))
-    CS.update_cohort(spark, rows, path)
+    CS.update_cohort(spark, rows, path, SH.accepted_samples(read_table(spark, data_dir, "sample_sheet"), UPDATE_SHEETS))
 
 
-def cohort_import(spark: SparkSession, data_dir: str, which: str = "nuclear") -> DataFrame:
+def cohort_import(spark: SparkSession, data_dir: str, which: str = "nuclear", path: str | None = None,
+                  without: DataFrame | None = None) -> DataFrame:
     """Create a cohort from the import sheets under one interval list and
-    read it back."""
-    path = new_output_dir(spark, "cohort")
-    _import(spark, data_dir, path, which)
+    read it back. ``without`` lists quarantined gVCF files (``file_path``),
+    whose samples stay out."""
+    path = path or new_output_dir(spark, "cohort")
+    _import(spark, data_dir, path, which, without)
     return CS.scan_cohort(spark, path).select("batch", *COHORT_COLS)
 
 
@@ -206,7 +221,7 @@ def regenotype_after_update(spark: SparkSession, data_dir: str, which: str = "nu
 
 
 def joint_vcf(spark: SparkSession, cohort_path: str, lengths: DataFrame, out: str) -> DataFrame:
-    """Joint-genotype a stored cohort, annotate the sites and write one VCF;
+    """Joint-genotype a stored cohort, write one VCF with the standard annotations;
     returns the written lines."""
     rows = CS.scan_cohort(spark, cohort_path)
     calls = joint_genotype(rows)
@@ -217,17 +232,21 @@ def joint_vcf(spark: SparkSession, cohort_path: str, lengths: DataFrame, out: st
     qd = AN.quality_by_depth(g.withColumn("ad", F.array(F.col("dp"))), site, [])
     mq = AN.rms_mapping_quality(rows)
     sb = AN.strand_bias(rows)
+    het = AN.heterozygosity(g.where(F.size("alts") == 1), site, []).select(*site, "inbreeding", "excess_het")
+    sums = AN.median_rank_sums(rows.where(~F.col("is_block")).withColumnRenamed("start", "pos"), site)
     info = (sites.join(ac, site, "left").join(qd, site, "left").join(mq, site, "left")
-            .join(sb.select(*site, "fs", "sor"), site, "left"))
+            .join(sb.select(*site, "fs", "sor"), site, "left").join(het, site, "left").join(sums, site, "left"))
 
     def fmt(c):
-        return F.format_string("%.3f", c)
+        return F.when(F.col(c).isNotNull(), F.format_string("%.3f", c)) if isinstance(c, str) else F.format_string("%.3f", c)
 
     info = info.select(*site, "ref", "alts", "qual", F.create_map(
         F.lit("AC"), F.array_join("ac", ","), F.lit("AF"), F.array_join(F.transform("af", fmt), ","),
         F.lit("AN"), F.col("an").cast("string"), F.lit("DP"), F.col("dp").cast("string"),
         F.lit("FS"), fmt("fs"), F.lit("MQ"), fmt("mq"), F.lit("QD"), fmt("qd"),
-        F.lit("SOR"), fmt("sor")).alias("info"))
+        F.lit("SOR"), fmt("sor"), F.lit("InbreedingCoeff"), fmt("inbreeding"), F.lit("ExcessHet"), fmt("excess_het"),
+        *[x for name, key in GV.RANK_SUMS.items() for x in (F.lit(key), fmt(name))]).alias("info"))
+    info = info.withColumn("info", F.map_filter("info", lambda key, value: value.isNotNull()))
     samples = CS.manifest(spark, cohort_path).select("sample")
     VW.write_vcf(VW.vcf_lines(info, calls, samples, lengths), out)
     return VW.read_vcf_text(spark, out)

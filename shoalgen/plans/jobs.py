@@ -201,8 +201,10 @@ def contig_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     hdr = hdr.select(F.lit("vcf_header").alias("source"),
                      F.regexp_extract("line", r"[<,]ID=([^,>]+)", 1).alias("contig"),
                      F.expr(r"try_cast(regexp_extract(line, '[<,]length=([0-9]+)', 1) as bigint)").alias("declared_length"))
-    hdr = hdr.groupBy("source", "contig").agg(F.first("declared_length").alias("declared_length"),
-                                              F.count(F.lit(1)).alias("n_records"))
+    # of several declared lengths, one that differs from the genome's counts
+    differs = F.when(F.col("declared_length") != F.col("_gl"), F.col("declared_length"))
+    hdr = hdr.join(lengths, "contig", "left").groupBy("source", "contig").agg(
+        F.coalesce(F.min(differs), F.min("declared_length")).alias("declared_length"), F.count(F.lit(1)).alias("n_records"))
     gv = read_table(spark, data_dir, "gvcf_records").groupBy(F.col("chrom").alias("contig")).agg(
         F.count(F.lit(1)).alias("n_records")).select(
         F.lit("gvcf").alias("source"), "contig", F.lit(None).cast("long").alias("declared_length"), "n_records")

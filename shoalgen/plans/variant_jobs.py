@@ -103,14 +103,7 @@ def rank_sum_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     b = calling_bases(A.alignments(read_table(spark, data_dir, "bam_records")), keep=["seq"])
     b = b.join(sites, ["contig", "pos"]).where(F.col("allele").isin(F.col("_r"), F.col("_a")))
     b = b.withColumn("is_alt", F.col("allele") == F.col("_a"))
-    rp = F.least(F.col("offset"), F.length("seq") - 1 - F.col("offset"))
-    obs = b.select("contig", "pos", "_r", "_a", "sample", "is_alt",
-                   F.explode(F.array(
-                       F.struct(F.lit("bq").alias("measure"), F.col("bq").cast("double").alias("value")),
-                       F.struct(F.lit("mq").alias("measure"), F.col("mapq").cast("double").alias("value")),
-                       F.struct(F.lit("rp").alias("measure"), rp.cast("double").alias("value")))).alias("m"))
-    obs = obs.select("contig", "pos", "_r", "_a", "sample", "is_alt", "m.measure", "m.value")
-    r = AN.rank_sums(obs, ["contig", "pos", "_r", "_a"])
+    r = AN.rank_sums(AN.rank_sum_values(b, ["contig", "pos", "_r", "_a", "sample"]), ["contig", "pos", "_r", "_a"])
     return r.groupBy("contig", "pos").agg(
         F.first("bq").alias("base_q_rank_sum"), F.first("mq").alias("mq_rank_sum"),
         F.first("rp").alias("read_pos_rank_sum"))
@@ -120,12 +113,12 @@ def annotated_cohort_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every VCF line with the whole standard annotation group, recomputed; the
     files are written again with it, compressed."""
     lines, headers = read_table(spark, data_dir, "vcf_lines"), read_table(spark, data_dir, "vcf_headers")
-    records = GV.raw_mq_and_dp(GV.parse_gvcf(read_table(spark, data_dir, "gvcf_records"),
+    records = GV.raw_annotations(GV.parse_gvcf(read_table(spark, data_dir, "gvcf_records"),
                                              SH.accepted_samples(read_table(spark, data_dir, "sample_sheet"))))
     found = AN.site_annotations(V.vcf_genotypes(lines, headers), records)
     sites = lines.select(*KEY, F.col("chrom").alias("contig"), "pos", "ref", "alt")
     annotated = materialize(sites.join(found, KEY, "left").select(
-        *sites.columns, "ac", "an", "af", "dp", "qd", "mq", "fs", "sor", "inbreeding", "excess_het", *AN.RANK_SUMS), "annotated-sites")
+        *sites.columns, "ac", "an", "af", "dp", "qd", "mq", "fs", "sor", "inbreeding", "excess_het", *GV.RANK_SUMS), "annotated-sites")
     VW.write_annotated(VW.annotated_lines(lines, headers, annotated), new_output_dir(spark, "annotated-vcf"))
     return annotated
 

@@ -50,8 +50,13 @@ def gvcf_columns(d: DataFrame) -> DataFrame:
                     "min_dp", "pl", "sb", "qual", "is_block")
 
 
-def raw_mq_and_dp(d: DataFrame) -> DataFrame:
-    """Add ``sum_mq2`` and ``mq_depth`` from INFO ``RAW_MQandDP``."""
+# INFO keys of the tests of alternate against reference bases
+RANK_SUMS = {"base_q_rank_sum": "BaseQRankSum", "mq_rank_sum": "MQRankSum", "read_pos_rank_sum": "ReadPosRankSum"}
+
+
+def raw_annotations(d: DataFrame) -> DataFrame:
+    """Add ``sum_mq2`` and ``mq_depth`` from INFO ``RAW_MQandDP``, and the RANK_SUMS."""
+    d = d.withColumns({name: F.col("_info")[key].try_cast("double") for name, key in RANK_SUMS.items()})
     f = F.split(F.col("_info")["RAW_MQandDP"], ",")
     return d.withColumn("sum_mq2", F.try_element_at(f, F.lit(1)).try_cast("double")).withColumn(
         "mq_depth", F.try_element_at(f, F.lit(2)).try_cast("long"))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoalgen.operators.combine import restrict_to_intervals
 from shoalgen.sources import cohort_store as CS
-from shoalgen.sources.gvcf import parse_gvcf, raw_mq_and_dp
+from shoalgen.sources.gvcf import parse_gvcf, raw_annotations
 from shoalgen.sources.sheets import sample_map_lines
 
 
@@ -52,7 +52,7 @@ def add_batch(spark: SparkSession, files: DataFrame, gvcf_records: DataFrame, co
     fresh = fresh.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
     if fresh.limit(1).count() == 0:
         return
-    rows = raw_mq_and_dp(parse_gvcf(gvcf_records, fresh))
+    rows = raw_annotations(parse_gvcf(gvcf_records, fresh))
     rows = restrict_to_intervals(rows, CS.stored_intervals(spark, cohort_path))
     CS.update_cohort(spark, rows, cohort_path)
 
