@@ -33,18 +33,18 @@ def aligned_bases(aln: DataFrame, keep: list[str] | None = None,
     d = d.withColumn("_ops", with_offsets("_ops"))
     d = d.withColumn("_op", F.explode(F.filter(
         "_ops", lambda o: o["op"].isin(MATCH_OPS) & (o["n"] > 0))))
-    d = d.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_op.n") - 1)))
-    offset = (F.col("_op.qoff") + F.col("_k")).cast("int")
+    # The letters of an operation are cut out first, so the rows that multiply are narrow.
+    letters = [F.split(F.substring(name, F.col("_op.qoff") + 1, F.col("_op.n")), "") for name in ("seq", "qual")]
+    first = (F.col("start") + F.col("_op.roff")).cast("long")
+    d = d.select(
+        *dict.fromkeys(["sample", "read_id", "flag", "contig"] + keep), "mapq", first.alias("_pos"), F.col("_op.qoff").alias("_from"),
+        F.length("seq").alias("_len"), F.posexplode(F.arrays_zip(letters[0].alias("b"), letters[1].alias("q"))).alias("_k", "_x"))
+    offset = (F.col("_from") + F.col("_k")).cast("int")
     d = d.select(
         *dict.fromkeys(["sample", "read_id", "flag", "contig"] + keep),
-        (F.col("start") + F.col("_op.roff") + F.col("_k")).cast("long").alias("pos"),
-        offset.alias("offset"),
-        F.when(has_flag(FLAG_REVERSE), F.length("seq") - 1 - offset)
-         .otherwise(offset).cast("int").alias("cycle"),
-        F.substring("seq", offset + 1, 1).alias("base"),
-        (F.ascii(F.substring("qual", offset + 1, 1)) - 33).cast("int").alias("bq"),
-        "mapq",
-    )
+        (F.col("_pos") + F.col("_k")).alias("pos"), offset.alias("offset"),
+        F.when(has_flag(FLAG_REVERSE), F.col("_len") - 1 - offset).otherwise(offset).cast("int").alias("cycle"),
+        F.coalesce("_x.b", F.lit("")).alias("base"), (F.coalesce(F.ascii("_x.q"), F.lit(0)) - 33).cast("int").alias("bq"), "mapq")
     if drop_n:
         d = d.where(F.upper("base") != "N")
     return d

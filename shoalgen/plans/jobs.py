@@ -169,7 +169,7 @@ def coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean depth per sample in 1 kb genome bins."""
-    return ST.binned_coverage(_aln(spark, data_dir))
+    return ST.binned_coverage(_aln(spark, data_dir), G.stored_lengths(_lines(spark, data_dir)))
 
 
 def damage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
