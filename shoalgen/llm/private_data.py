@@ -11,6 +11,7 @@ patterns find serves as seeds again, until no further pattern is trusted.
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -95,9 +96,9 @@ def _scan(batch: pa.RecordBatch) -> list[pa.Array]:
         spans = plain_spans(text)
         base.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans])
         own = [{"kind": KINDS[k], "start": a, "end": b, "pattern": _pattern(text, a), "instance": text[a:b]} for a, k, b in spans]
-        last = 0
+        last, reach = 0, list(accumulate((end for _, _, end in spans), max))
         for m in CANDIDATE.finditer(text or ""):
-            while last < len(spans) and max(s[2] for s in spans[:last + 1]) <= m.start():
+            while last < len(spans) and reach[last] <= m.start():
                 last += 1
             if not any(a < m.end() and m.start() < b for a, _, b in spans[max(0, last - 4):last + 8]):
                 own.append({"kind": None, "start": m.start(), "end": m.end(), "pattern": _pattern(text, m.start()), "instance": m[0]})

@@ -67,11 +67,15 @@ def assign_shards(records: DataFrame, shards: int, size: Column, key: Column, or
         return [pa.array(np.searchsorted(splitters, batch.column("_key").to_numpy(), side="right"), pa.int32())]
 
     placed = extend(placed, [T.StructField("_range", T.IntegerType())], range_of, ["_key"])
-    # an overfull range is divided by the records' order into parts of the usual size
+    # An overfull range is divided into parts of the usual size: by key, but a key too large to stay together by its records' order.
     full = placed.groupBy("_range").agg(F.greatest(
         F.sum("_size") * ranges / max(total, 1), F.count("*") * ranges / max(rows, 1)).alias("_fill"))
     parts = full.select("_range", F.when(F.col("_fill") > 2, F.ceil("_fill")).otherwise(1).alias("_parts"))
-    placed = placed.join(F.broadcast(parts), "_range").withColumn("_part", F.pmod(F.xxhash64("_order"), F.col("_parts")))
+    placed = placed.join(F.broadcast(parts), "_range")
+    large = placed.where("_parts > 1").groupBy("_key").agg(F.sum("_size").alias("_all"), F.count("*").alias("_n")).where(
+        (F.col("_all") > KEPT_TOGETHER * total / shards) | (F.col("_n") > RANGE_ROWS)).select("_key", F.lit(True).alias("_large"))
+    placed = placed.join(F.broadcast(large), "_key", "left").withColumn(
+        "_part", F.pmod(F.xxhash64(F.when(F.col("_large"), F.col("_order")).otherwise(F.col("_key"))), F.col("_parts")))
     place = ["_range", "_part"]
     before = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(*place).agg(F.sum("_size").alias("_sum"), F.count("*").alias("_count")).select(

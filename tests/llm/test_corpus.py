@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -223,6 +224,26 @@ def test_near_copies_in_a_large_cluster(spark):
     assert by_id(group_near_copies(docs), "component_id") == expected
 
 
+def test_equal_texts_share_a_shard_beside_a_hot_text(spark):
+    """A third of the rows have one of ten texts; pairs of equal texts lie in the same ranges."""
+    rows = [(k, f"hot text {k % 10}" * 9) for k in range(5000)] + [(5000 + k, f"text {k // 2} " * (3 + k // 2 % 7)) for k in range(10_000)]
+    placed = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()
+    homes, sizes = defaultdict(set), Counter()
+    for row in placed:
+        homes[row.text].add(row.shard)
+        sizes[row.shard] += len(row.text) + 16
+    assert len(placed) == len(rows) and all(len(shards) == 1 for text, shards in homes.items() if not text.startswith("hot"))
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+
+
+def test_private_data_in_a_long_text_takes_linear_time(spark):
+    """A made-up archive with 60,000 addresses, and words that could be identifiers between them."""
+    text = " ".join(f"write to user{k}@mail{k % 97}.example or ask for ticket AB{k}77" for k in range(60_000))
+    start = time.monotonic()
+    row, = find_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert len(row.plain) == 60_000 and time.monotonic() - start < 60
+
+
 def benchmark_hits(rows, items):
     def cut(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
