@@ -348,3 +348,19 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
     out = corpus_pipeline.run(spark, sf001)
     assert out.count() == docs.join(group_near_copies(docs).where("kept").select("doc_id"), "doc_id").count()
     assert out.where("NOT decodes").count() == 0
+
+
+def test_pipeline_stages_leave_other_columns_alone(spark, tmp_path):
+    """Columns named like those that stages add, in odd cases, over made-up documents without labels."""
+    import corpus_pipeline
+    texts = [prose(k, 60) for k in range(8)] + [None, "", "write to someone@mail.example today please"]
+    own = "score string, LANG_PRED int, spans string, Plain int, n_words int, n_hit string, component_id int, kept int"
+    rows = [(k, text, None, None, None, "mine", 1, "mine", 2, 3, "mine", 4, 5) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {own}")
+    spark.createDataFrame([(1, prose(900, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.schema == docs.schema and {row[5:] for row in left.collect()} == {rows[0][5:]}
+        assert left.count() == len(rows)
+        assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == len(rows)
