@@ -32,28 +32,6 @@ def min_base_quality(bases: DataFrame, min_bq: int = 20) -> DataFrame:
     return bases.where(F.col("bq") >= min_bq)
 
 
-def min_read_length(reads: DataFrame, min_len: int = 25) -> DataFrame:
-    """Keep reads of at least ``min_len`` bases; nothing is trimmed."""
-    return reads.where(F.length("seq") >= min_len)
-
-
-def mapped_reads(aln: DataFrame) -> DataFrame:
-    return aln.where(~has_flag(FLAG_UNMAPPED))
-
-
-def unmapped_reads(aln: DataFrame) -> DataFrame:
-    return aln.where(has_flag(FLAG_UNMAPPED))
-
-
 def primary(aln: DataFrame) -> DataFrame:
     """Rows that are neither secondary nor supplementary."""
     return aln.where(F.col("flag").bitwiseAND(FLAG_SECONDARY | FLAG_SUPPLEMENTARY) == 0)
-
-
-def variant_sites(genotypes: DataFrame, site_cols: list[str]) -> DataFrame:
-    """Sites where some called genotype holds an alternate allele.
-
-    ``genotypes`` has one row per site and sample with ``gt array<int>``.
-    """
-    carriers = genotypes.where(F.exists("gt", lambda a: a > 0)).select(*site_cols)
-    return carriers.distinct()

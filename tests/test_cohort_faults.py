@@ -4,7 +4,6 @@ and deleted data. All samples, genomes and records are made up."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoalgen.operators.joint import joint_genotype, site_evidence
 from shoalgen.plans import alignment_jobs, cohort_jobs, jobs

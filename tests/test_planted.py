@@ -7,8 +7,6 @@ import functools
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from shoalgen.operators import mapping as M
 from shoalgen.operators import placements as PL
 from shoalgen.operators import regions as RG
