@@ -1,4 +1,4 @@
-"""Byte automata as dense tables, run over many short runs of text at once.
+"""Byte automata as tables, run over many short runs of text at once.
 
 A table entry packs the next state and a count (of pieces or phrases that end
 with the step): ``next << 8 | count``. One step advances every run by one
@@ -20,6 +20,10 @@ class Automaton:
         self.table, self.classes = table.reshape(-1), classes.astype(np.int32)
         self.bits = int(table.shape[1]).bit_length() - 1
 
+    def step(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The packed entry that each state has for its code."""
+        return self.table[(states << self.bits) | codes]
+
     def run(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each run of ``data``: the sum of its steps' counts, and its last state."""
         order = np.argsort(-lengths, kind="stable")
@@ -29,7 +33,7 @@ class Automaton:
         longest = int(falling[0]) if len(falling) else 0
         active = len(falling) - np.searchsorted(falling[::-1], np.arange(longest), side="right")
         for step, n in enumerate(active.tolist()):
-            entry = self.table[(state[:n] << self.bits) | codes[starts[:n] + step]]
+            entry = self.step(state[:n], codes[starts[:n] + step])
             total[:n] += entry & 255
             state[:n] = entry >> 8
         back = np.empty_like(order)
@@ -37,6 +41,49 @@ class Automaton:
         return total[back], state[back]
 
 
+class SparseAutomaton(Automaton):
+    """An automaton whose states have few edges of their own and share the rest.
+
+    The rows of edges lie over each other in one array, shifted so that no two
+    edges meet. A slot names the state that it belongs to; for any other state
+    the shared entry holds. A state takes some 12 bytes instead of a whole row.
+    """
+
+    def __init__(self, edges: list[dict[int, int]], shared: np.ndarray, classes: np.ndarray):
+        """``edges``: for each state the packed entry of each of its codes; ``shared``: an entry for every code."""
+        self.shared, self.classes = shared.astype(np.int32), classes.astype(np.int32)
+        width = len(shared)
+        self.shift = np.zeros(len(edges), np.int32)
+        used = bytearray(width)
+        owners, entries, slots = [], [], []
+        size = at = 0
+        for state in sorted((s for s, own in enumerate(edges) if own), key=lambda s: -len(edges[s])):
+            codes = sorted(edges[state])
+            if len(codes) != size:
+                size, at = len(codes), width - 1
+            while True:
+                at = used.find(0, at + 1)
+                if at < 0 or at + width >= len(used):
+                    at = len(used) if at < 0 else at
+                    used.extend(bytes(max(len(used), 2 * width)))
+                shift = at - codes[0]
+                if not any(used[shift + c] for c in codes):
+                    break
+            self.shift[state] = shift
+            for c in codes:
+                used[shift + c] = 1
+                slots.append(shift + c)
+                owners.append(state)
+                entries.append(edges[state][c])
+        # shifts are at most the last slot in use, so a code never reads past the end
+        self.slots = np.full(max(slots, default=0) + width + 1, -1 << 32, np.int64)
+        self.slots[slots] = np.array(owners, np.int64) << 32 | np.array(entries, np.int64)
+
+    def step(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        found = self.slots[self.shift[states] + codes]
+        return np.where(found >> 32 == states, found.astype(np.int32), self.shared[codes])
+
+
 def packed_runs(starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The indexes at which words, given by their starts in one stream and their
     rows, begin a new run of about ``RUN_BYTES``; runs never cross rows."""
@@ -87,7 +134,7 @@ def longest_match_automaton(pieces: list[bytes]) -> tuple[Automaton, np.ndarray]
     return Automaton(table, np.arange(256)), left
 
 
-def factor_automaton(text: bytes, classes: np.ndarray) -> Automaton:
+def factor_automaton(text: bytes, classes: np.ndarray) -> SparseAutomaton:
     """The suffix automaton of ``text`` as a parser: runs are read as the fewest
     phrases that occur in ``text``, always taking the longest match, and every
     step that begins a new phrase counts one. A byte whose class is unknown to
@@ -118,12 +165,8 @@ def factor_automaton(text: bytes, classes: np.ndarray) -> Automaton:
                     p = link[p]
                 link[q] = link[state] = copy
         last = state
-    width = 1 << int(classes.max()).bit_length()
-    fresh = np.ones(width, np.int32)
+    fresh = np.ones(int(classes.max()) + 1, np.int32)
     for c, target in edges[0].items():
         fresh[c] = target << 8 | 1
-    table = np.tile(fresh, (len(edges), 1))
-    for state, targets in enumerate(edges[1:], 1):
-        for c, target in targets.items():
-            table[state, c] = target << 8
-    return Automaton(table, classes)
+    own = [{}] + [{c: target << 8 for c, target in targets.items()} for targets in edges[1:]]
+    return SparseAutomaton(own, fresh, classes)

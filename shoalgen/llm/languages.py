@@ -43,23 +43,14 @@ def _plain(column: pa.Array):
 
 
 class LanguageModel:
-    """Automata of bounded samples, built once in each worker."""
+    """Automata of bounded samples, a few megabytes for each language at most."""
 
     def __init__(self, samples: dict[str, bytes]):
         self.samples = dict(sorted(samples.items()))
-        self._parsers = None
-
-    def __getstate__(self):
-        return {"samples": self.samples, "_parsers": None}
-
-    @property
-    def parsers(self):
-        if self._parsers is None:
-            seen = np.unique(np.frombuffer(b"".join(self.samples.values()), np.uint8))
-            classes = np.zeros(256, np.int64)
-            classes[seen] = np.arange(1, len(seen) + 1)
-            self._parsers = [(factor_automaton(text, classes), np.log2(len(text) + 1)) for text in self.samples.values()]
-        return self._parsers
+        seen = np.unique(np.frombuffer(b"".join(samples.values()), np.uint8))
+        classes = np.zeros(256, np.int64)
+        classes[seen] = np.arange(1, len(seen) + 1)
+        self.parsers = [(factor_automaton(text, classes), np.log2(len(text) + 1)) for text in self.samples.values()]
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """For each text the language and a score: by what share of the
@@ -89,15 +80,15 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """A model of the languages in ``labelled`` (text, lang).
 
-    The sample is bounded: for each language the ``sample_rows`` rows with the
-    smallest text hashes, at most ``ROW_CHARS`` characters of each, cut at
+    The sample is bounded: for each language the ``sample_rows`` distinct texts with
+    the smallest hashes, at most ``ROW_CHARS`` characters of each, cut at
     ``sample_bytes`` in all. Rows without text or label teach nothing.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy("rank")
-    picked = (known.select("lang", F.xxhash64("text").alias("rank"))
+    picked = (known.select("lang", F.xxhash64("text").alias("rank")).distinct()
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows)
-              .select("lang", "rank").distinct())
+              .select("lang", "rank"))
     rows = (known.select("lang", F.xxhash64("text").alias("rank"), F.substring("text", 1, ROW_CHARS).alias("text"))
             .join(F.broadcast(picked), ["lang", "rank"]).dropDuplicates(["lang", "rank"]).orderBy("lang", "rank").collect())
     texts = defaultdict(list)

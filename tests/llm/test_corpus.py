@@ -12,11 +12,13 @@ import time
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoalgen.llm import benchmarks, repeats
+from shoalgen.llm.automata import factor_automaton
 from shoalgen.llm.languages import LanguageModel, fit_languages, identify_languages
 from shoalgen.llm.licenses import NOTICES, find_licenses
 from shoalgen.llm.links import components
@@ -364,3 +366,27 @@ def test_pipeline_stages_leave_other_columns_alone(spark, tmp_path):
         assert left.count() == len(rows)
         assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == len(rows)
+
+
+def test_factor_automaton_takes_longest_phrases():
+    r = random.Random(5)
+    sample = bytes(r.choice(b"abcd") for _ in range(300))
+    classes = np.zeros(256, np.int64)
+    classes[list(b"abcd")] = range(1, 5)
+    parser = factor_automaton(sample, classes)
+    for text in [bytes(r.choice(b"abcde") for _ in range(n)) for n in (1, 2, 7, 60, 200)]:
+        phrases, at = 0, 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at:end + 1] in sample:
+                end += 1
+            phrases, at = phrases + 1, end
+        total, state = parser.run(np.frombuffer(text, np.uint8), np.array([0]), np.array([len(text)]))
+        # a phrase counts when the next one begins; the last is open unless its byte is unknown
+        assert total[0] + (state[0] > 0) == phrases
+
+
+def test_copies_of_a_text_teach_a_language_once(spark):
+    texts = [("aa", "copied words")] * 50 + [("aa", prose(k, 5)) for k in range(5)]
+    model = fit_languages(spark.createDataFrame(texts, "lang string, text string"), sample_rows=6)
+    assert all(prose(k, 5).split()[0].encode() in model.samples["aa"] for k in range(5))
