@@ -381,9 +381,8 @@ def test_factor_automaton_takes_longest_phrases():
             while end < len(text) and text[at:end + 1] in sample:
                 end += 1
             phrases, at = phrases + 1, end
-        total, state = parser.run(np.frombuffer(text, np.uint8), np.array([0]), np.array([len(text)]))
-        # a phrase counts when the next one begins; the last is open unless its byte is unknown
-        assert total[0] + (state[0] > 0) == phrases
+        total, _ = parser.run(np.frombuffer(text, np.uint8), np.array([0]), np.array([len(text)]))
+        assert total[0] == phrases
 
 
 def test_copies_of_a_text_teach_a_language_once(spark):
