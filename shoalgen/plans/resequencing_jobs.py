@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalgen.operators import calling
+from shoalgen.operators import fragments as FR
 from shoalgen.operators import gapped as GP
 from shoalgen.operators import indels as IN
 from shoalgen.plans.mapping_jobs import saved_genome_index
@@ -52,12 +53,16 @@ def pileup_indel_calling(spark: SparkSession, data_dir: str) -> DataFrame:
         *SITE, "sample", "alleles", "ad", "dp", "pl", "gq", gt.alias("gt"), "qual")
 
 
-def gapped_local_mapping(spark: SparkSession, data_dir: str, min_score: int = 25, min_len: int = 25) -> DataFrame:
-    """Each read's best local alignment, with insertions and deletions."""
+def _mapped_reads(spark: SparkSession, data_dir: str, min_score: int, min_len: int) -> DataFrame:
     lines = read_table(spark, data_dir, "fasta_lines")
     reads = R.min_read_length(R.valid_reads(R.parse_fastq(read_table(spark, data_dir, "reseq_fastq_records"))), min_len)
-    mapped = GP.map_gapped(reads, saved_genome_index(spark, data_dir, GP.K), G.stored_tiles(lines), G.stored_lengths(lines), min_score)
-    return mapped.select("file_path", "record_no", "sample", "read_id", "mate", "contig", "pos", "strand", "cigar", "score")
+    return GP.map_gapped(reads, saved_genome_index(spark, data_dir, GP.K), G.stored_tiles(lines), G.stored_lengths(lines), min_score)
+
+
+def gapped_local_mapping(spark: SparkSession, data_dir: str, min_score: int = 25, min_len: int = 25) -> DataFrame:
+    """Each read's best local alignment, with insertions and deletions."""
+    return _mapped_reads(spark, data_dir, min_score, min_len).select(
+        "file_path", "record_no", "sample", "read_id", "mate", "contig", "pos", "strand", "cigar", "score")
 
 
 def paired_read_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +73,15 @@ def paired_read_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     (records.withColumn("of_sample", F.col("sample")).repartitionByRange("sample", "contig", "start")
      .sortWithinPartitions("sample", "contig", "start").write.partitionBy("of_sample").parquet(new_output_dir(spark, "sample-alignments")))
     return records
+
+
+def fragment_pileup(spark: SparkSession, data_dir: str, min_score: int = 25, min_len: int = 25) -> DataFrame:
+    """Allele counts for each molecule: paired reads are mapped, copies of whole
+    fragments removed, and overlapping mates counted once. The remaining alignments
+    are also written in a folder for each sample, mates side by side."""
+    mapped = materialize(_mapped_reads(spark, data_dir, min_score, min_len), "mapped-reads")
+    reads = materialize(FR.distinct_fragments(FR.fragment_reads(mapped, GP.pair_alignments(mapped))), "distinct-fragments")
+    place = ["of_sample", "fragment", "mate"]
+    (reads.drop("both_from", "both_to").withColumn("of_sample", F.col("sample")).repartitionByRange("of_sample", "fragment")
+     .sortWithinPartitions(*place).write.partitionBy("of_sample").parquet(new_output_dir(spark, "sample-fragments")))
+    return FR.fragment_counts(reads)
