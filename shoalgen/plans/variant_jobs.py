@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoalgen.operators import annotate as AN
 from shoalgen.operators import concordance as CC
+from shoalgen.operators import kinship as KN
 from shoalgen.operators import stats as ST
 from shoalgen.operators import normalize as NZ
 from shoalgen.operators.pileup import allele_pileup, calling_bases
@@ -130,3 +131,12 @@ def sample_swap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     agreement = materialize(CC.sample_agreement(pileup, _genotypes(spark, data_dir)), "sample-agreement")
     CC.suspects(agreement).write.parquet(new_output_dir(spark, "suspect-samples"))
     return agreement
+
+
+def sample_relatedness(spark: SparkSession, data_dir: str, spec_path: str = "/cohort/intervals/nuclear.list") -> DataFrame:
+    """Relatives and samples sequenced twice: the kinship of every two samples of all
+    cohort VCFs, from single-base sites on one interval list's contigs."""
+    contigs = SH.interval_lists(read_table(spark, data_dir, "interval_specs"), G.stored_lengths(read_table(spark, data_dir, "fasta_lines")))
+    lines = KN.single_base_lines(read_table(spark, data_dir, "vcf_lines"), contigs.where((F.col("spec_path") == spec_path) & F.col("known")))
+    genotypes = V.vcf_genotypes(lines, read_table(spark, data_dir, "vcf_headers"))
+    return KN.kinship(materialize(KN.packed_genotypes(genotypes), "packed-genotypes"))

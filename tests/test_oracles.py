@@ -34,6 +34,7 @@ JOBS = {
     "coordinate_sort": jobs.coordinate_sort,
     "mapping_stats": jobs.mapping_stats,
     "damage_profile": jobs.damage_profile,
+    "sample_relatedness": variant_jobs.sample_relatedness,
     "reference_check": variant_jobs.reference_check,
     "gvcf_ingest": cohort_jobs.gvcf_ingest,
     "gvcf_site_combination": cohort_jobs.gvcf_site_combination,
