@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalgen.operators import annotate as AN
+from shoalgen.operators import callset_comparison as CS
 from shoalgen.operators import concordance as CC
 from shoalgen.operators import kinship as KN
 from shoalgen.operators import stats as ST
@@ -140,3 +141,9 @@ def sample_relatedness(spark: SparkSession, data_dir: str, spec_path: str = "/co
     lines = KN.single_base_lines(read_table(spark, data_dir, "vcf_lines"), contigs.where((F.col("spec_path") == spec_path) & F.col("known")))
     genotypes = V.vcf_genotypes(lines, read_table(spark, data_dir, "vcf_headers"))
     return KN.kinship(materialize(KN.packed_genotypes(genotypes), "packed-genotypes"))
+
+
+def callset_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genotypes of the cohort VCFs against those in the samples' own gVCFs."""
+    records = GV.parse_gvcf(read_table(spark, data_dir, "gvcf_records"), SH.accepted_samples(read_table(spark, data_dir, "sample_sheet")))
+    return CS.compare_callsets(_genotypes(spark, data_dir), records)
