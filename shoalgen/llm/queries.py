@@ -15,7 +15,7 @@ from shoalgen.llm.merge_pieces import MergeVocabulary, encode_texts
 from shoalgen.llm.near_copies import group_near_copies
 from shoalgen.llm.piece_counts import PieceVocabulary, count_pieces
 from shoalgen.llm.private_data import KINDS, find_private_data
-from shoalgen.llm.quality import ledger, passes
+from shoalgen.llm.quality import ablations, ledger, passes
 from shoalgen.llm.repeats import remove_repeats
 from shoalgen.llm.rule_ensemble import fit_rules, score_quality, text_statistics
 from shoalgen.llm.sharding import assign_shards
@@ -69,6 +69,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                        (~passes("base")).alias("base_failed"), passes("2024-2").alias("kept"), "failed")
 
 
+def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality rule of the current policy does: documents that fail it, that
+    fail it alone, and that pass the whole policy."""
+    return ablations(ledger(read_table(spark, folder, "documents").select("doc_id", "text")), "2024-2")
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     found = find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))

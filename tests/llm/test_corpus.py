@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shoalgen.llm import benchmarks, repeats
+from shoalgen.llm import benchmarks, queries, repeats
 from shoalgen.llm.automata import factor_automaton
 from shoalgen.llm.languages import LanguageModel, fit_languages, identify_languages
 from shoalgen.llm.licenses import NOTICES, find_licenses
@@ -26,7 +26,7 @@ from shoalgen.llm.merge_pieces import MergeVocabulary, encode_texts
 from shoalgen.llm.near_copies import drop_near_copies, group_near_copies
 from shoalgen.llm.piece_counts import PieceVocabulary, count_pieces
 from shoalgen.llm.private_data import find_private_data, mask_private_data, plain_spans
-from shoalgen.llm.quality import POLICIES, ablations, ledger, passes
+from shoalgen.llm.quality import POLICIES, RULES, ablations, ledger, passes
 from shoalgen.llm.repeats import blind_trie_classes, remove_repeats
 from shoalgen.llm.sharding import shard_documents
 
@@ -389,3 +389,12 @@ def test_copies_of_a_text_teach_a_language_once(spark):
     texts = [("aa", "copied words")] * 50 + [("aa", prose(k, 5)) for k in range(5)]
     model = fit_languages(spark.createDataFrame(texts, "lang string, text string"), sample_rows=6)
     assert all(prose(k, 5).split()[0].encode() in model.samples["aa"] for k in range(5))
+
+
+def test_ablations_follow_from_the_verdicts(spark, odd):
+    verdicts = [(r.failed, r.kept) for r in queries.quality_verdicts(spark, odd).select("failed", "kept").collect()]
+    bits = {name: 1 << k for k, name in enumerate(RULES)}
+    policy = sum(bits[name] for name in POLICIES["2024-2"])
+    want = {name: (sum(f & bits[name] > 0 for f, _ in verdicts), sum(f & policy == bits[name] for f, _ in verdicts), sum(kept for _, kept in verdicts))
+            for name in POLICIES["2024-2"]}
+    assert {r["rule"]: tuple(r)[1:] for r in queries.quality_ablations(spark, odd).collect()} == want
