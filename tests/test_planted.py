@@ -7,6 +7,7 @@ import functools
 import random
 import re
 
+from shoalgen.operators import gapped
 from shoalgen.operators import mapping as M
 from shoalgen.operators import placements as PL
 from shoalgen.operators import regions as RG
@@ -172,3 +173,14 @@ def test_active_regions_merge_and_cut(spark):
     lengths = spark.createDataFrame([("t", 0, 2000)], "contig string, contig_idx int, length long")
     rows = sorted((r.start, r.end) for r in RG.active_regions(act, lengths).collect())
     assert rows == [(400, 699), (700, 800), (1400, 1600)]
+
+
+def test_kmers_of_reads_are_never_broadcast(spark, capsys):
+    """They are many times larger than their reads, which is all that size estimates see."""
+    tiles = G.genome_tiles(_fasta_lines(spark, _genome(random.Random(3), {"c1": 300})))
+    index = materialize(M.seed_index(tiles), "index")
+    reads = spark.createDataFrame([("s", "r1", 0, "ACGTTGCAACGGTTAACCGGATATC")], "sample string, read_id string, mate int, seq string")
+    for found in (M.seed_reads(reads, index), gapped.anchors(reads.select("seq"), index)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert re.search(r"SortMergeJoin \[kmer.*Inner", plan) and not re.search(r"BroadcastHashJoin \[kmer.*Inner", plan)
