@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalgen.functions.columns import cigar_ops, with_offsets
+from shoalgen.functions.columns import cigar_ops, reference_span, with_offsets
+from shoalgen.session import materialize
 from shoalgen.sources.alignments import FLAG_REVERSE, has_flag
+from shoalgen.sources.genome import TILE, tile_of
 
+# Tiles are dealt to so many times spark.sql.shuffle.partitions: a read is a few dozen rows later.
+TILE_PARTITIONS = 2
 MATCH_OPS = ["M", "=", "X"]
+NEEDED = ["sample", "read_id", "flag", "contig", "start", "mapq", "cigar", "seq", "qual"]
 
 
 def aligned_bases(aln: DataFrame, keep: list[str] | None = None,
@@ -28,8 +33,7 @@ def aligned_bases(aln: DataFrame, keep: list[str] | None = None,
     reverse reads).  N bases are dropped unless ``drop_n`` is false.
     """
     keep = keep or []
-    base_cols = ["sample", "read_id", "flag", "contig", "start", "mapq", "cigar", "seq", "qual"]
-    d = aln.select(*dict.fromkeys(base_cols + keep)).withColumn("_ops", cigar_ops("cigar"))
+    d = aln.select(*dict.fromkeys(NEEDED + keep)).withColumn("_ops", cigar_ops("cigar"))
     d = d.withColumn("_ops", with_offsets("_ops"))
     d = d.withColumn("_op", F.explode(F.filter(
         "_ops", lambda o: o["op"].isin(MATCH_OPS) & (o["n"] > 0))))
@@ -50,31 +54,39 @@ def aligned_bases(aln: DataFrame, keep: list[str] | None = None,
     return d
 
 
-def cap_depth(bases: DataFrame, max_depth: int = 250, salts: int = 16) -> DataFrame:
-    """Keep at most ``max_depth`` bases per ``(contig, pos, sample)``.
+def by_tile(aln: DataFrame, tile: int = TILE) -> DataFrame:
+    """Mapped reads brought together by the stretch of genome they cover, ``tile``;
+    a read over several of them is there once for each.
 
-    Bases are ranked by the MD5 of ``read_id``, then ``flag``, then
-    ``offset``, so the choice is deterministic.  Only cells above the cap
-    are ranked, and they are ranked in two rounds: first within
-    ``salts`` slices of the cell (at most ``max_depth`` survive per slice),
-    then across the survivors, so a very deep cell is never sorted in one
-    task.
+    A read is much smaller than the rows of its bases. What is grouped by contig
+    and tile (and more) afterwards needs no other shuffle.
     """
-    cell = ["contig", "pos", "sample"]
-    depth = bases.groupBy(*cell).agg(F.count(F.lit(1)).alias("_depth"))
-    depth = depth.select(*[F.col(c).alias(f"_d_{c}") for c in cell], "_depth")
-    # Null-safe keys: a cell whose contig or position is missing still counts.
-    d = bases.join(depth, [bases[c].eqNullSafe(depth[f"_d_{c}"]) for c in cell]).drop(
-        *[f"_d_{c}" for c in cell])
-    under = d.where(F.col("_depth") <= max_depth).drop("_depth")
-    over = d.where(F.col("_depth") > max_depth).drop("_depth").withColumn(
-        "_h", F.md5("read_id"))
-    order = [F.col("_h"), F.col("flag"), F.col("offset")]
-    salt = F.pmod(F.xxhash64("read_id", "flag", "offset"), F.lit(salts))
-    first = over.withColumn("_s", salt).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*cell, "_s").orderBy(*order)))
-    first = first.where(F.col("_r") <= max_depth).drop("_s", "_r")
-    final = first.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*cell).orderBy(*order)))
-    final = final.where(F.col("_r") <= max_depth).drop("_r", "_h")
-    return under.unionByName(final)
+    first = tile_of(F.col("start"), tile)
+    last = F.greatest(first, tile_of(F.col("start") + reference_span("cigar") - 1, tile))
+    partitions = TILE_PARTITIONS * int(aln.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # a read without a position stays, with a null tile
+    return aln.withColumn("tile", F.explode_outer(F.sequence(first, last, F.lit(tile).cast("long")))).repartition(partitions, "contig", "tile")
+
+
+def within_tile(bases: DataFrame, tile: int = TILE) -> DataFrame:
+    """Bases of :func:`by_tile`'s reads, each in its own tile only."""
+    return bases.where(F.col("tile").eqNullSafe(tile_of(F.col("pos"), tile)))
+
+
+def cap_depth(bases: DataFrame, max_depth: int = 250, drop: bool = True) -> DataFrame:
+    """Keep at most ``max_depth`` bases per ``(contig, pos, sample)``; with ``drop``
+    false all stay, and ``kept`` tells them apart.
+
+    ``bases`` come by tile (see :func:`by_tile`). They are ranked by the MD5 of
+    ``read_id``, then ``flag``, then ``offset``, so the choice is deterministic. Only
+    tiles with a cell above the cap are ranked, where they lie.
+    """
+    cell = ["contig", "tile", "pos", "sample"]
+    deep = bases.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_depth)
+    deep = materialize(deep.select(F.struct("contig", "tile").alias("_deep")).distinct(), "deep-tiles")
+    here = F.struct("contig", "tile").eqNullSafe(F.col("_deep"))
+    shallow = bases.join(deep, here, "left_anti").withColumn("kept", F.lit(True))
+    w = Window.partitionBy(*cell).orderBy(F.md5("read_id"), "flag", "offset")
+    ranked = bases.join(deep, here, "left_semi").withColumn("kept", F.row_number().over(w) <= max_depth)
+    found = shallow.unionByName(ranked)
+    return found.where("kept").drop("kept") if drop else found

@@ -1,9 +1,9 @@
 """Pileups and genotype likelihoods from aligned bases.
 
-Per-base rows are reduced as early as possible: bases first collapse to
-``(site, sample, allele, quality)`` counts (a map-side partial
-aggregation), and every likelihood is computed from those counts, so the
-shuffle carries counts, not bases.  Costs are integers
+Per-base rows are reduced as early as possible: reads meet by the tile of the
+genome that they cover, and there their bases collapse to ``(site, sample,
+allele, quality)`` counts. Every likelihood is computed from those counts, so
+shuffles carry reads and counts, not bases.  Costs are integers
 (``floor(-10000 * log10 P + 0.5)``), so sums do not depend on the order in
 which partitions are combined.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoalgen.functions.columns import genotype_pairs
 from shoalgen.operators.dims import value_list
-from shoalgen.operators.bases import aligned_bases
+from shoalgen.operators.bases import NEEDED, aligned_bases, by_tile, within_tile
 from shoalgen.operators.filters import min_base_quality, min_mapping_quality, usable_reads
 from shoalgen.sources.alignments import FLAG_REVERSE, has_flag
 from shoalgen.sources.genome import attach_reference_base
@@ -42,27 +42,28 @@ def fit_costs() -> dict[str, F.Column]:
 def calling_bases(aln: DataFrame, min_mapq: int = 20, min_bq: int = 20,
                   keep: list[str] | None = None) -> DataFrame:
     """Bases used for calling: usable reads with mapq >= ``min_mapq`` and
-    bases with quality >= ``min_bq``; ``allele`` is the upper-case base."""
-    reads = min_mapping_quality(usable_reads(aln), min_mapq)
-    return min_base_quality(aligned_bases(reads, keep=keep), min_bq).withColumn(
-        "allele", F.upper("base"))
+    bases with quality >= ``min_bq``; ``allele`` is the upper-case base. Bases
+    of one ``tile`` of the genome lie together."""
+    reads = by_tile(min_mapping_quality(usable_reads(aln), min_mapq).select(*dict.fromkeys([*NEEDED, *(keep or [])])))
+    bases = within_tile(aligned_bases(reads, keep=["tile", *(keep or [])]))
+    return min_base_quality(bases, min_bq).withColumn("allele", F.upper("base"))
 
 
 def allele_pileup(bases: DataFrame) -> DataFrame:
     """Allele counts per site, sample and strand with quality sums."""
     rev = has_flag(FLAG_REVERSE)
-    return bases.groupBy(*CELL, "allele").agg(
+    return bases.groupBy("tile", *CELL, "allele").agg(
         F.sum(F.when(~rev, 1).otherwise(0)).cast("long").alias("n_fwd"),
         F.sum(F.when(rev, 1).otherwise(0)).cast("long").alias("n_rev"),
         F.sum("bq").cast("long").alias("sum_bq"),
-        F.sum(F.col("mapq") * F.col("mapq")).cast("long").alias("sum_mq2"))
+        F.sum(F.col("mapq") * F.col("mapq")).cast("long").alias("sum_mq2")).drop("tile")
 
 
 def quality_counts(bases: DataFrame) -> DataFrame:
     """Bases collapsed to ``(contig, pos, sample, allele, q, cnt)`` with
     ``q = min(bq, mapq)``, the only inputs the likelihoods need."""
-    return bases.groupBy(*CELL, "allele", F.least("bq", "mapq").alias("q")).agg(
-        F.count(F.lit(1)).alias("cnt"))
+    return bases.groupBy("tile", *CELL, "allele", F.least("bq", "mapq").alias("q")).agg(
+        F.count(F.lit(1)).alias("cnt")).drop("tile")
 
 
 def snp_sites(qcounts: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -64,13 +64,9 @@ def pileup_cohort_calling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def depth_capping(spark: SparkSession, data_dir: str, max_depth: int = 250) -> DataFrame:
     """Depth per cell before and after capping at ``max_depth`` bases."""
-    b = P.calling_bases(_aln(spark, data_dir))
-    cell = ["contig", "pos", "sample"]
-    before = b.groupBy(*cell).agg(F.count(F.lit(1)).alias("depth_before"))
-    after = B.cap_depth(b, max_depth).groupBy(*cell).agg(F.count(F.lit(1)).alias("depth_after"))
-    after = after.select(*[F.col(c).alias(f"_a_{c}") for c in cell], "depth_after")
-    return before.join(after, [before[c].eqNullSafe(after[f"_a_{c}"]) for c in cell]).select(
-        *cell, "depth_before", "depth_after")
+    capped = B.cap_depth(P.calling_bases(_aln(spark, data_dir)), max_depth, drop=False)
+    return capped.groupBy("contig", "pos", "sample").agg(
+        F.count(F.lit(1)).alias("depth_before"), F.count_if("kept").alias("depth_after"))
 
 
 def reference_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
