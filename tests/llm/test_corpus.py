@@ -167,6 +167,19 @@ def test_repeats_equal_brute_force(docs, rows, none, common, monkeypatch):
     assert remove_repeats(none).count() == 0
 
 
+def test_repeats_travel_packed():
+    """Made-up prose: text goes to its meeting place compressed, and anchors lie by block."""
+    text = prose(3, 4000)
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "text": [text, text + " a", text + " b"], "block": pa.array([0, 1, 0], pa.int64())})
+    found = pa.Table.from_batches(repeats._anchors(50, 1)([batch]))
+    blocks = found["blocks"][0].as_py()
+    assert blocks == sorted(blocks)
+    notes = repeats._shared(found)
+    notes = notes.filter(pa.compute.equal(notes["block"], 0)).append_column("copies", pa.nulls(1, pa.list_(pa.int64())))
+    sent = repeats._send(50, 1)((pa.scalar(0),), pa.Table.from_batches([batch]).take([0, 2]), notes)
+    assert 0 < len(sent["stretches"][0].as_py()) < sum(sent["sizes"][0].as_py()) / 2
+
+
 def test_blind_trie_tells_strings_apart():
     r = random.Random(1)
     strings = [bytes(r.choice(b"ab") for _ in range(6)) for _ in range(200)]
