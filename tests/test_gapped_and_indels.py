@@ -75,6 +75,35 @@ def test_gapped_mapping(spark):
             assert found[seq][0] == 101 and "5I" in found[seq][2] and found[seq][3] == 80 - 11
 
 
+def test_reads_with_runs_of_one_base(spark):
+    """The best alignments are those from all anchors, but a read whose place is known is not aligned at every run."""
+    r = random.Random(8)
+    pieces = [("".join(r.choice("ACGT") for _ in range(60)), r.choice(["A", "T", "AC"]) * r.randint(12, 40)) for _ in range(40)]
+    genome = "".join(a + b for a, b in pieces)
+    known = pieces[7][0][20:] + "A" * 30 + pieces[8][0][:40]
+    tiles, lengths = _genome(spark, genome + known)
+    index = mapping.seed_index(tiles)
+    cases = [known, "A" * 30, "A" * 25 + "C" + "A" * 30, "T" * 28 + "GATTACA", "AC" * 20 + "G" + "AC" * 12]
+    for _ in range(40):
+        at = r.randrange(len(genome) - 90)
+        read = list(genome[at:at + r.randint(30, 90)])
+        for _ in range(r.randint(0, 3)):
+            x = r.randrange(len(read))
+            read[x:x + r.randint(0, 2)] = r.choice(["", "G", "TT", "N"])
+        cases.append("".join(read))
+    seqs = spark.createDataFrame([(s,) for s in sorted(set(cases))], "seq string")
+    place = ["seq", "contig", "pos", "strand", "cigar", "score"]
+    order = F.struct(-F.col("score"), "clipped", "gap_bases", "contig", "pos", "strand", "gaps", "cigar")
+    everywhere = gapped.gapped_hits(seqs, index, tiles, lengths, 25)
+    expected = everywhere.groupBy("seq").agg(F.min_by(F.struct(*place[1:]), order).alias("b")).select("seq", "b.*")
+    found = gapped.map_gapped(seqs, index, tiles, lengths).where("contig is not null").select(*place)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    one = spark.createDataFrame([(known, 1, len(known))], "seq string, id long, score int")
+    common = gapped.common_kmers(index)
+    assert gapped.anchors(one, index).join(index.join(common, "kmer"), ["contig", "pos"], "left_semi").count() > 50
+    assert gapped.common_anchors(one.drop("score"), index, common, one.drop("id"), 25).count() == 0
+
+
 def test_mates(spark):
     rows = [("f1", 1, "s", "a", 1, "c", 100, "+", "50M"), ("f2", 1, "s", "a", 2, "c", 180, "-", "40M2D10M"),
             ("f1", 2, "s", "b", 1, "c", 100, "+", "50M"), ("f2", 2, "s", "b", 2, None, None, None, None),
