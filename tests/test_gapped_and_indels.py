@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shoalgen.operators import concordance, gapped, indels, mapping, normalize
+from shoalgen.operators import concordance, gapped, indels, mapping, normalize, placements
 from shoalgen.operators.consensus import consensus, fasta_records
 
 ALN = "sample string, read_id string, flag int, contig string, start long, end long, mapq int, cigar string, seq string, qual string"
@@ -104,6 +104,37 @@ def test_reads_with_runs_of_one_base(spark):
     assert gapped.common_anchors(one.drop("score"), index, common, one.drop("id"), 25).count() == 0
 
 
+def test_a_run_of_one_base_meets_a_read_once(spark):
+    """They share seeds on many diagonals, which are compared together."""
+    r = random.Random(9)
+    sides = ["".join(r.choice("ACGT") for _ in range(300)) for _ in range(2)]
+    tiles, lengths = _genome(spark, sides[0] + "C" + "A" * 60 + "G" + sides[1])
+    index = mapping.seed_index(tiles)
+    one = spark.createDataFrame([("A" * 100, 1)], "seq string, id long")
+    none = spark.createDataFrame([], "seq string, score int")
+    assert 1 <= gapped.common_anchors(one, index, gapped.common_kmers(index), none, 25).count() <= 2
+    best = gapped.map_gapped(one.select("seq"), index, tiles, lengths).first()
+    assert (best.pos, best.strand, best.cigar, best.score) == (302, "+", "40S60M", 55)
+
+
+def test_every_place_of_reads_with_runs_of_one_base(spark, monkeypatch):
+    """The places are those that all anchors give when they are tried one by one."""
+    r = random.Random(10)
+    pieces = [("".join(r.choice("ACGT") for _ in range(90)), r.choice(["A", "T", "AC"]) * r.randint(20, 50)) for _ in range(12)]
+    genome = "".join(a + b for a, b in pieces)
+    tiles, lengths = _genome(spark, genome)
+    indexes = {k: mapping.seed_index(tiles, k) for k in (12, 15, 19)}
+    cases = ["A" * 60, "A" * 30, "A" * 25 + "C" + "A" * 30, pieces[3][0][40:] + pieces[3][1], "AC" * 25 + "G" + "AC" * 12]
+    cases += [genome[at:at + 80] for at in range(100, 1200, 100)]
+    seqs = spark.createDataFrame([(s,) for s in cases], "seq string")
+
+    def found():
+        return sorted(map(tuple, placements.local_places(seqs, indexes.get, tiles, lengths).collect()))
+    places = found()
+    monkeypatch.setattr(gapped, "best_hits", lambda *given, everywhere: gapped.gapped_hits(*given))
+    assert places == found() and len(places) > len(cases)
+
+
 def test_mates(spark):
     rows = [("f1", 1, "s", "a", 1, "c", 100, "+", "50M"), ("f2", 1, "s", "a", 2, "c", 180, "-", "40M2D10M"),
             ("f1", 2, "s", "b", 1, "c", 100, "+", "50M"), ("f2", 2, "s", "b", 2, None, None, None, None),
