@@ -34,3 +34,23 @@ def test_site_counts_equal_the_plain_counts_where_a_base_differs(spark):
     assert {tuple(r)[:2] for r in found} >= {("c1", 3), ("c1", 998), ("c2", 3)}
     assert not {("c1", 1), ("c1", 5), ("c2", 1), ("c9", 1)} & {tuple(r)[:2] for r in found}
     assert sorted(map(str, found)) == sorted(map(str, expected.collect()))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_counts_are_not_broadcast(spark):
+    counts = spark.createDataFrame([("c1", 1, "a", "C", 30, 2)], "contig string, pos long, sample string, allele string, q int, cnt long")
+    sites = spark.createDataFrame([("c1", 1, ["A", "C"])], "contig string, pos long, alleles array<string>").limit(1)
+    assert "BroadcastHashJoin" not in _plan(P.genotype_likelihoods(counts, sites))
+
+
+def test_confidence_groups_bases_where_their_tile_lies(spark):
+    aln = spark.createDataFrame([_read("a", "r", 1, "4M", "ACGT")], READS)
+    genome = spark.createDataFrame([("c1", 1, 0, "ACGT")], "contig string, start long, contig_idx int, seq string")
+    plan = _plan(P.covered_confidence(P.quality_counts(P.calling_bases(aln), keep_tile=True), genome).select("gq"))
+    grouped = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "allele" in line]
+    assert not grouped
+    row = P.covered_confidence(P.quality_counts(P.calling_bases(aln), keep_tile=True), genome).where("pos = 1").first()
+    assert (row.dp, row.gq) == (1, 3)
